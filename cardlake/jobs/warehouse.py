@@ -16,7 +16,7 @@ from cardlake.plans import gold, silver
 from cardlake.plans.bronze import dump_at, stage_users
 from cardlake.plans.store import to_ts
 from cardlake.plans.warehouse import Warehouse, full_refresh_fact as rebuild_fact, run_warehouse
-from cardlake.sinks import write_by_month
+from cardlake.sources.sinks import write_by_month
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
 FLAGSHIP_AS_OF = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
