@@ -24,6 +24,11 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_blanks(c: ColumnLike) -> Column:
+    """Text without surrounding white space (tabs and line breaks included)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def money_text(c: ColumnLike) -> Column:
     """Money text with '$' and ',' removed and surrounding blanks trimmed."""
     return F.regexp_replace(F.regexp_replace(_col(c), r"[$,]", ""), r"^\s+|\s+$", "")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.expressions import money
+from cardlake.functions.expressions import money, yes_no
+from cardlake.operators.latest import latest_per_key
 
 
 def distinct_transactions(txns: DataFrame) -> DataFrame:
@@ -22,3 +23,20 @@ def distinct_transactions(txns: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"),
     )
     return agg.select("id", "_row.*", "landed_at", "deliveries").withColumn("amount", money("amount"))
+
+
+def fraud_labels(flags: DataFrame) -> DataFrame:
+    """One label row per transaction id: ``is_fraud`` true for 'Yes', false for 'No'.
+
+    Repeated labels of an id are identical, so any one is kept.  ``labelled``
+    is always true; it marks matched rows after a left join.
+    """
+    return flags.dropDuplicates(["transaction_id"]).select(
+        "transaction_id", yes_no("is_fraud").alias("is_fraud"), F.lit(True).alias("labelled"))
+
+
+def latest_code_values(mcc_ref: DataFrame) -> DataFrame:
+    """Each merchant category code (as integer) with its value in the latest dump listing it."""
+    coded = mcc_ref.select(F.col("key").try_cast("int").alias("mcc_code"), "value", "dump_ts")
+    return latest_per_key(coded.where(F.col("mcc_code").isNotNull()), "mcc_code", "dump_ts") \
+        .select("mcc_code", "value")
