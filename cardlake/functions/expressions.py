@@ -18,6 +18,8 @@ MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 # Exact money arithmetic happens in this type before results return to double.
 MONEY_DECIMAL = "decimal(18,2)"
 SUM_DECIMAL = "decimal(38,2)"
+# Separator of fingerprinted texts (ASCII unit separator).
+FIELD_SEPARATOR = "\x1f"
 
 
 def _col(c: ColumnLike) -> Column:
@@ -57,15 +59,15 @@ def text(c: ColumnLike) -> Column:
 
 
 def fingerprint(values: Mapping[str, str] | Sequence[tuple[str, str]]) -> Column:
-    """Digest of the raw texts of columns, each NULL replaced by a stand-in.
+    """MD5 of the raw texts of columns, each NULL replaced by a stand-in.
 
-    ``values`` maps column name to its NULL stand-in.  The texts are packed
-    as a JSON array before hashing, so no separator can make two different
-    tuples look alike; equal stand-in texts and real texts hash alike on purpose.
+    ``values`` maps column name to its NULL stand-in.  Texts are joined with
+    the ASCII unit separator, which does not occur in delivered text, so two
+    different tuples do not join to the same string; a stand-in and an equal
+    real text hash alike on purpose.
     """
     items = list(values.items()) if isinstance(values, Mapping) else list(values)
-    packed = F.to_json(F.array(*[F.coalesce(text(c), F.lit(token)) for c, token in items]))
-    return F.md5(packed)
+    return F.md5(F.concat_ws(FIELD_SEPARATOR, *[F.coalesce(text(c), F.lit(token)) for c, token in items]))
 
 
 def undelimited_hash(cols: Sequence[ColumnLike]) -> Column:

@@ -17,6 +17,7 @@ from cardlake.functions.expressions import (
     money, money_decimal, exact_sum, month_start, strip_blanks, yes_no,
 )
 from cardlake.functions.rules import has_error
+from cardlake.jobs.sql_fragments import CODES_CTE, LABEL_CTE, TXN_CTE, money_sql
 from cardlake.operators.feed import distinct_transactions, fraud_labels, latest_code_values
 from cardlake.operators.joins import lookup_join
 from cardlake.operators.latest import latest_per_key
@@ -306,3 +307,124 @@ def stage_users_decimal(spark: SparkSession, source_dir: str,
     hashed = F.md5(F.to_json(F.array(*[F.col(c).cast("string") for c in DECIMAL_HASH_COLUMNS])))
     return staged.select(*[c for c in staged.columns if c != "updated_at"],
                          hashed.alias("row_hash"), "updated_at")
+
+
+# ---- reference SQL (DuckDB) stating what the reports above return
+
+_EXACT = "CAST(sum(CAST({c} AS DECIMAL(18,2))) AS DOUBLE)"
+
+DUPLICATE_DELIVERIES_SQL = f"""WITH {TXN_CTE}
+SELECT id AS transaction_id, count(*) AS deliveries, count(DISTINCT landed_at) AS batches,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM txn GROUP BY id HAVING count(*) > 1"""
+
+ATTACH_FRAUD_LABELS_SQL = f"""WITH {TXN_CTE}, {LABEL_CTE}
+SELECT d.id AS transaction_id, d.date AS transaction_date, d.amount,
+       CASE lower(l.is_fraud) WHEN 'yes' THEN true WHEN 'no' THEN false END AS is_fraud
+FROM dtx d LEFT JOIN lab l ON l.transaction_id = d.id"""
+
+FRAUD_RATE_BY_ENTRY_MODE_SQL = f"""WITH {TXN_CTE}, {LABEL_CTE}
+SELECT use_chip, (errors IS NOT NULL AND errors <> '') AS has_error, count(*) AS labelled,
+       count(*) FILTER (WHERE lower(l.is_fraud) = 'yes') AS fraud,
+       count(*) FILTER (WHERE lower(l.is_fraud) = 'yes') / count(*) AS fraud_rate
+FROM dtx d JOIN lab l ON l.transaction_id = d.id GROUP BY 1, 2"""
+
+LABEL_COVERAGE_SQL = f"""WITH {TXN_CTE}, {LABEL_CTE}
+SELECT CAST(year(d.date) AS INTEGER) AS year, count(*) AS txns, count(l.transaction_id) AS labelled,
+       count(*) FILTER (WHERE lower(l.is_fraud) = 'yes') AS fraud
+FROM dtx d LEFT JOIN lab l ON l.transaction_id = d.id GROUP BY 1
+UNION ALL
+SELECT NULL, 0, count(*), count(*) FILTER (WHERE lower(is_fraud) = 'yes')
+FROM lab WHERE NOT EXISTS (SELECT 1 FROM card_txns t WHERE t.id = lab.transaction_id)"""
+
+MONTHLY_SPEND_BY_CATEGORY_SQL = f"""WITH {TXN_CTE}, {CODES_CTE}
+SELECT CAST(date_trunc('month', d.date) AS DATE) AS month,
+       regexp_replace(c.value, '^\\s+|\\s+$', '', 'g') AS category,
+       count(*) AS txn_count, count(*) FILTER (WHERE amount < 0) AS refund_count,
+       {_EXACT.format(c='amount')} AS total_amount
+FROM dtx d LEFT JOIN codes c ON c.k = d.mcc GROUP BY 1, 2"""
+
+COMPROMISED_CARD_EXPOSURE_SQL = f"""WITH {TXN_CTE},
+fl AS (SELECT id AS card_id, arg_min(client_id, dump_ts) AS client_id,
+              min(timezone('UTC', dump_ts)) AS flagged_at
+       FROM card_dumps WHERE lower(regexp_replace(card_on_dark_web, '^\\s+|\\s+$', '', 'g')) = 'yes'
+       GROUP BY id)
+SELECT f.card_id, f.client_id, f.flagged_at, count(d.id) AS txns_after,
+       coalesce({_EXACT.format(c='d.amount')}, 0.0) AS amount_after
+FROM fl f LEFT JOIN dtx d ON d.card_id = f.card_id AND d.date >= f.flagged_at
+GROUP BY f.card_id, f.client_id, f.flagged_at"""
+
+TOP_MERCHANTS_BY_SPEND_SQL = f"""WITH {TXN_CTE},
+per AS (SELECT merchant_id, {_EXACT.format(c='amount')} AS total, count(*) AS txn_count,
+               count(DISTINCT card_id) AS distinct_cards FROM dtx GROUP BY merchant_id)
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, merchant_id) AS INTEGER) AS rank,
+       merchant_id, total, txn_count, distinct_cards
+FROM per ORDER BY rank LIMIT 100"""
+
+USER_ROLLING_30D_SPEND_SQL = f"""WITH {TXN_CTE}
+SELECT id AS transaction_id, client_id, date AS transaction_date,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) OVER w AS DOUBLE) AS spend_30d, count(*) OVER w AS count_30d
+FROM dtx
+WINDOW w AS (PARTITION BY client_id, CASE WHEN client_id IS NULL THEN id END ORDER BY epoch_us(date)
+             RANGE BETWEEN 2591999999999 PRECEDING AND CURRENT ROW)"""
+
+ERROR_COUNTS_BY_TYPE_SQL = f"""WITH {TXN_CTE},
+names AS (SELECT date, amount,
+                 unnest(list_distinct(list_filter(
+                   list_transform(string_split(errors, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                   lambda x: x <> ''))) AS error
+          FROM dtx WHERE errors IS NOT NULL)
+SELECT CAST(year(date) AS INTEGER) AS year, error, count(*) AS txns, {_EXACT.format(c='amount')} AS amount
+FROM names GROUP BY 1, 2"""
+
+STATE_SPEND_BY_YEAR_SQL = f"""WITH {TXN_CTE},
+per AS (SELECT CAST(year(date) AS INTEGER) AS year, merchant_state, count(*) AS txns,
+               sum(CAST(amount AS DECIMAL(18,2))) AS spend
+        FROM dtx WHERE merchant_state IS NOT NULL GROUP BY 1, 2)
+SELECT year, merchant_state, txns, CAST(spend AS DOUBLE) AS spend,
+       CASE WHEN sum(spend) OVER (PARTITION BY year) <> 0
+            THEN CAST(spend AS DOUBLE) / CAST(sum(spend) OVER (PARTITION BY year) AS DOUBLE) END AS share
+FROM per"""
+
+MERCHANT_CATEGORY_DRIFT_SQL = f"""WITH {TXN_CTE},
+m AS (SELECT DISTINCT ON (key, dump_ts) key, value, timezone('UTC', dump_ts) AS dump_ts FROM mcc_ref),
+ch AS (SELECT TRY_CAST(key AS INTEGER) AS mcc_code, dump_ts AS changed_at,
+              lag(value) OVER (PARTITION BY key ORDER BY dump_ts) AS old_value, value AS new_value FROM m)
+SELECT c.mcc_code, c.changed_at, c.old_value, c.new_value,
+       (SELECT count(*) FROM dtx d WHERE d.mcc = c.mcc_code AND d.landed_at < c.changed_at) AS txns_before
+FROM ch c WHERE c.old_value IS NOT NULL AND c.old_value <> c.new_value"""
+
+ENRICH_LATEST_SQL = f"""WITH {TXN_CTE}, {CODES_CTE},
+lu AS (SELECT DISTINCT ON (id) id, credit_score, {money_sql('yearly_income')} AS yearly_income
+       FROM user_dumps ORDER BY id, dump_ts DESC),
+lc AS (SELECT DISTINCT ON (id) id, card_brand FROM card_dumps ORDER BY id, dump_ts DESC)
+SELECT d.id AS transaction_id, d.client_id AS user_id, d.amount, d.date AS transaction_date,
+       u.credit_score, u.yearly_income, c.card_brand, lower(m.value) AS mcc_description
+FROM dtx d LEFT JOIN lu u ON u.id = d.client_id LEFT JOIN lc c ON c.id = d.card_id
+LEFT JOIN codes m ON m.k = d.mcc"""
+
+DISTINCT_CARD_STATES_SQL = """
+SELECT id AS card_id, client_id AS user_id, card_brand, card_type, credit_limit, has_chip, card_on_dark_web,
+       min(timezone('UTC', dump_ts)) AS first_seen, count(DISTINCT dump_ts) AS dumps
+FROM card_dumps GROUP BY ALL"""
+
+QUARANTINE_INVALID_TRANSACTIONS_SQL = f"""WITH {TXN_CTE},
+r AS (SELECT DISTINCT ON (id, landed_at) * FROM txn),
+lu AS (SELECT DISTINCT id FROM user_dumps),
+lc AS (SELECT DISTINCT ON (id) id, client_id FROM card_dumps ORDER BY id, dump_ts DESC),
+mk AS (SELECT DISTINCT TRY_CAST(key AS INTEGER) AS k FROM mcc_ref WHERE TRY_CAST(key AS INTEGER) IS NOT NULL),
+rules AS (
+  SELECT r.id, r.landed_at, unnest(list_filter([
+      CASE WHEN r.date IS NULL THEN 'no_date' END,
+      CASE WHEN r.amount IS NULL THEN 'bad_amount' END,
+      CASE WHEN u.id IS NULL THEN 'unknown_user' END,
+      CASE WHEN c.id IS NULL THEN 'unknown_card' END,
+      CASE WHEN c.id IS NOT NULL AND r.client_id IS DISTINCT FROM c.client_id THEN 'card_owner_mismatch' END,
+      CASE WHEN m.k IS NULL THEN 'unknown_mcc' END], lambda x: x IS NOT NULL)) AS rule
+  FROM r LEFT JOIN lu u ON u.id = r.client_id LEFT JOIN lc c ON c.id = r.card_id LEFT JOIN mk m ON m.k = r.mcc)
+SELECT id, landed_at, rule FROM rules"""
+
+MCC_INSERT_ONLY_DIM_SQL = """
+SELECT TRY_CAST(key AS INTEGER) AS mcc_code, arg_min(value, dump_ts) AS mcc_description,
+       min(timezone('UTC', dump_ts)) AS first_loaded
+FROM mcc_ref WHERE TRY_CAST(key AS INTEGER) IS NOT NULL GROUP BY 1"""

@@ -17,6 +17,9 @@ from cardlake.plans.bronze import dump_at, stage_users
 from cardlake.plans.store import to_ts
 from cardlake.plans.warehouse import Warehouse, full_refresh_fact as rebuild_fact, run_warehouse
 from cardlake.sources.sinks import write_by_month
+from cardlake.jobs.sql_fragments import (
+    BRONZE_TXN_CTE, CREDIT_RATING_SQL, INCOME_BRACKET_SQL, LOADS_SQL, TXN_CTE, USER_HISTORY_CTE,
+)
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
 FLAGSHIP_AS_OF = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -285,3 +288,58 @@ def late_rows_lost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _unused_window() -> Window:  # keeps Window import for type readers
     return Window.partitionBy()
+
+
+# ---- reference SQL (DuckDB) stating what the warehouse jobs return
+
+BRONZE_TRANSACTIONS_SQL = f"""WITH {TXN_CTE}, {BRONZE_TXN_CTE}
+SELECT id AS transaction_id, date AS transaction_date, client_id AS user_id, card_id, amount, use_chip,
+       merchant_id, merchant_city, merchant_state, zip, mcc, errors, landed_at AS bronze_updated_at
+FROM bronze"""
+
+HIGH_WATER_MARKS_SQL = f"""WITH {TXN_CTE}, {BRONZE_TXN_CTE}
+SELECT loads.load_ts, m.mark,
+       count(t.id) AS delivered,
+       count(t.id) FILTER (WHERE t.date IS NOT NULL AND (m.mark IS NULL OR t.date > m.mark)) AS kept,
+       count(t.id) FILTER (WHERE t.date IS NULL) AS dropped_no_date,
+       count(t.id) FILTER (WHERE t.date IS NOT NULL AND m.mark IS NOT NULL AND t.date <= m.mark) AS dropped_late
+FROM {LOADS_SQL} LEFT JOIN marks m ON m.load_ts = loads.load_ts LEFT JOIN txn t ON t.landed_at = loads.load_ts
+GROUP BY loads.load_ts, m.mark"""
+
+LATE_ROWS_LOST_SQL = f"""WITH {TXN_CTE}, {BRONZE_TXN_CTE}
+SELECT id AS transaction_id, min(date) AS transaction_date, min(landed_at) AS first_landed,
+       count(*) AS deliveries
+FROM txn WHERE date IS NOT NULL AND id NOT IN (SELECT id FROM bronze) GROUP BY id"""
+
+USER_HISTORY_SQL = f"""WITH {USER_HISTORY_CTE}
+SELECT *, valid_to IS NULL AS is_current FROM uhist"""
+
+DIM_USERS_SQL = f"""WITH {USER_HISTORY_CTE}
+SELECT user_id_sk, user_id_bk, current_age, retirement_age, birth_year, birth_month, gender, address,
+       latitude, longitude, per_capita_income, yearly_income, total_debt, credit_score, num_credit_cards,
+       updated_at AS last_updated_at, {CREDIT_RATING_SQL.format(c='credit_score')} AS credit_rating,
+       {INCOME_BRACKET_SQL.format(c='yearly_income')} AS income_bracket
+FROM uhist WHERE valid_to IS NULL"""
+
+USERS_AS_OF_SQL = f"""WITH {USER_HISTORY_CTE}
+SELECT user_id_bk, credit_score, yearly_income, total_debt, gender, valid_from FROM uhist
+WHERE valid_from <= TIMESTAMP '2018-06-30 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2018-06-30 00:00:00')"""
+
+SPEND_BY_CREDIT_RATING_SQL = f"""WITH {TXN_CTE}, {BRONZE_TXN_CTE}, {USER_HISTORY_CTE},
+matched AS (
+  SELECT f.amount, u.valid_to IS NULL AS is_current, u.credit_score
+  FROM fact_rows f JOIN uhist u ON u.user_id_bk = f.client_id AND u.valid_from <= f.date
+       AND (u.valid_to IS NULL OR f.date < u.valid_to)
+  WHERE f.date > TIMESTAMP '2019-12-02 00:00:00')
+SELECT {CREDIT_RATING_SQL.format(c='credit_score')} AS credit_rating,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_spend
+FROM matched WHERE is_current GROUP BY 1"""
+
+CHECK_BALANCE_SQL = f"""WITH {TXN_CTE}, {BRONZE_TXN_CTE},
+s AS (SELECT count(*) AS source_rows, sum(CAST(amount AS DECIMAL(18,2))) AS source_total FROM dtx),
+f AS (SELECT count(*) AS fact_rows, sum(CAST(amount AS DECIMAL(18,2))) AS fact_total FROM fact_rows)
+SELECT source_rows, CAST(source_total AS DOUBLE) AS source_total, fact_rows, CAST(fact_total AS DOUBLE) AS fact_total,
+       CAST(coalesce(source_total, 0) - coalesce(fact_total, 0) AS DOUBLE) AS difference,
+       (coalesce(source_total, 0) - coalesce(fact_total, 0) = 0 AND source_rows = fact_rows) AS balanced
+FROM s, f"""
