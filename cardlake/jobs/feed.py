@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.expressions import (
-    money, money_decimal, exact_sum, month_start, strip_blanks, yes_no,
+    money, money_decimal, exact_sum, month_start, strip_blanks,
 )
 from cardlake.functions.rules import has_error
 from cardlake.jobs.sql_fragments import CODES_CTE, LABEL_CTE, TXN_CTE, money_sql
@@ -23,6 +23,7 @@ from cardlake.operators.joins import lookup_join
 from cardlake.operators.latest import latest_per_key
 from cardlake.operators.rolling import trailing_window_aggregates
 from cardlake.plans.bronze import dump_at
+from cardlake.session import shared_dir
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
 # Columns whose staged values make up the row fingerprint of the decimal user staging.
@@ -234,10 +235,17 @@ def quarantine_rules(txns: DataFrame, user_dumps: DataFrame, card_dumps: DataFra
 
 
 def quarantine_invalid_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered transaction rows that break a rule, one row per broken rule."""
-    return quarantine_rules(
+    """Delivered transaction rows that break a rule, one row per broken rule.
+
+    The findings are stored as their own table (``quarantine/invalid_transactions``
+    in the shared folder) and read back; the feed itself is left unchanged.
+    """
+    rules = quarantine_rules(
         read_source(spark, source_dir, "card_txns"), read_source(spark, source_dir, "user_dumps"),
         read_source(spark, source_dir, "card_dumps"), read_source(spark, source_dir, "mcc_ref"))
+    path = f"{shared_dir(spark)}/cardlake/quarantine/invalid_transactions"
+    rules.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.expressions import exact_sum, month_start
@@ -13,9 +13,10 @@ from cardlake.operators import quality
 from cardlake.operators.feed import distinct_transactions
 from cardlake.operators.history import as_of
 from cardlake.plans import gold, silver
-from cardlake.plans.bronze import dump_at, stage_users
 from cardlake.plans.store import to_ts
-from cardlake.plans.warehouse import Warehouse, full_refresh_fact as rebuild_fact, run_warehouse
+from cardlake.plans.warehouse import (
+    Warehouse, full_refresh_fact as rebuild_fact, reset_user_history, run_warehouse,
+)
 from cardlake.sources.sinks import write_by_month
 from cardlake.jobs.sql_fragments import (
     BRONZE_TXN_CTE, CREDIT_RATING_SQL, INCOME_BRACKET_SQL, LOADS_SQL, TXN_CTE, USER_HISTORY_CTE,
@@ -102,10 +103,7 @@ def full_refresh_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_refresh_reset_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """User history erased and rebuilt: one open version per user of the current dump."""
-    run_ts = DEFAULT_LOAD_TIMES[-1]
-    dumps = read_source(spark, source_dir, "user_dumps")
-    staged = stage_users(dump_at(dumps, run_ts), run_ts)
-    hist = silver.user_history(None, staged, run_ts)
+    hist = reset_user_history(spark, source_dir, warehouse(spark, source_dir), DEFAULT_LOAD_TIMES[-1])
     return hist.select("user_id_sk", "user_id_bk", "gender", "credit_score", "yearly_income",
                        "total_debt", "valid_from", "valid_to", "is_current")
 
@@ -286,10 +284,6 @@ def late_rows_lost(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("landed_at").alias("first_landed"), "deliveries")
 
 
-def _unused_window() -> Window:  # keeps Window import for type readers
-    return Window.partitionBy()
-
-
 # ---- reference SQL (DuckDB) stating what the warehouse jobs return
 
 BRONZE_TRANSACTIONS_SQL = f"""WITH {TXN_CTE}, {BRONZE_TXN_CTE}

@@ -137,13 +137,38 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
 
 
 def full_refresh_fact(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
-    """Rebuild bronze, silver and the fact from whole sources with the gates off, keeping both histories."""
+    """Rebuild bronze, silver and the fact from whole sources with the gates off, keeping both histories.
+
+    Each rebuilt table replaces its previous refresh under ``<root>/full_refresh`` and is read back
+    before the next one is built, so every step starts from stored rows.
+    """
     txns = read_source(spark, source_dir, "card_txns")
     mcc_ref = read_source(spark, source_dir, "mcc_ref")
-    staged = dedupe_keys(bronze.stage_transactions(txns.where(F.col("date").isNotNull()), run_ts), "transaction_id")
-    latest_mcc = latest_codes(mcc_ref)
-    enriched = silver.enrich_transactions(staged, latest_mcc, run_ts)
-    return gold.fact_transactions(enriched, wh.table("user_history"), wh.table("card_snapshot"))
+    base = f"{wh.store.root}/full_refresh"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    dated = txns.where(F.col("date").isNotNull())
+    staged = stored(dedupe_keys(bronze.stage_transactions(dated, run_ts), "transaction_id"),
+                    "bronze_transactions")
+    enriched = stored(silver.enrich_transactions(staged, latest_codes(mcc_ref), run_ts), "silver_transactions")
+    return stored(gold.fact_transactions(enriched, wh.table("user_history"), wh.table("card_snapshot")),
+                  "fact_transactions")
+
+
+def reset_user_history(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
+    """Erase user history and rebuild one open version per user of the dump at ``run_ts``.
+
+    The rebuilt history replaces the previous reset under ``<root>/full_refresh``; the
+    warehouse's own history, which the other jobs read, is left as it is.
+    """
+    dumps = read_source(spark, source_dir, "user_dumps")
+    staged = bronze.stage_users(bronze.dump_at(dumps, run_ts), run_ts)
+    path = f"{wh.store.root}/full_refresh/user_history"
+    silver.user_history(None, staged, run_ts).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def latest_codes(mcc_ref: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from cardlake.functions.expressions import exact_sum
 from cardlake.functions.rules import has_error, is_online, is_suspicious_high_amount
 from cardlake.operators.feed import distinct_transactions
 from cardlake.operators.history import point_in_time_join
-from cardlake.operators.incremental import dedupe_keys
 from cardlake.operators.joins import lookup_join
 from cardlake.plans import bronze, silver
 from cardlake.sources.tables import source_schema
