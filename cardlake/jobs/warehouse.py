@@ -126,6 +126,13 @@ def users_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
         "user_id_bk", "credit_score", "yearly_income", "total_debt", "gender", "valid_from")
 
 
+def cards_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Point-in-time view of all cards as they were at ``USERS_AS_OF`` (the card snapshot's versions)."""
+    hist = warehouse(spark, source_dir).table("card_snapshot")
+    return as_of(hist, USERS_AS_OF).select(
+        "card_id_bk", "user_id", "card_brand", "card_type", "credit_limit", "card_on_dark_web", "valid_from")
+
+
 def suspicious_spend_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     flagged = wh.table("fact_transactions").where(F.col("is_suspicious_high_amount"))
