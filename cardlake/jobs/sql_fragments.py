@@ -75,3 +75,46 @@ CREDIT_RATING_SQL = ("CASE WHEN {c} >= 800 THEN 'Excellent' WHEN {c} >= 740 THEN
                      "WHEN {c} >= 670 THEN 'Good' WHEN {c} >= 580 THEN 'Fair' ELSE 'Poor' END")
 INCOME_BRACKET_SQL = ("CASE WHEN {c} > 100000 THEN 'High Income' WHEN {c} > 50000 THEN 'Middle Income' "
                       "ELSE 'Low Income' END")
+
+# Card snapshot: bronze takes a dump row when its fingerprint differs from the card's previous
+# dump row; a version opens whenever a taken row's five checked values differ from the last one.
+CARD_HISTORY_CTE = f"""
+cdump AS (
+  SELECT DISTINCT ON (id, dump_ts) * REPLACE (timezone('UTC', dump_ts) AS dump_ts)
+  FROM card_dumps WHERE timezone('UTC', dump_ts) IN (SELECT load_ts FROM {LOADS_SQL})),
+cfp AS (
+  SELECT *, md5(concat_ws(chr(31), coalesce(card_brand, 'NA'), coalesce(card_type, 'NA'),
+                coalesce(credit_limit, '0'), coalesce(CAST(num_cards_issued AS VARCHAR), '0'),
+                coalesce(card_on_dark_web, 'false'))) AS fp
+  FROM cdump),
+ctaken AS (
+  SELECT * FROM (SELECT *, lag(fp) OVER (PARTITION BY id ORDER BY dump_ts) AS prev_fp FROM cfp)
+  WHERE prev_fp IS NULL OR prev_fp <> fp),
+cstate AS (
+  SELECT id, client_id, card_brand, card_type, {money_sql('credit_limit')} AS credit_limit, has_chip,
+         CASE lower(card_on_dark_web) WHEN 'yes' THEN true WHEN 'no' THEN false END AS card_on_dark_web,
+         dump_ts
+  FROM ctaken),
+cchg AS (
+  SELECT *, lag(struct_pack(card_brand, card_type, credit_limit, has_chip, card_on_dark_web))
+              OVER (PARTITION BY id ORDER BY dump_ts) AS prev_state,
+         row_number() OVER (PARTITION BY id ORDER BY dump_ts) AS n
+  FROM cstate),
+chist AS (
+  SELECT md5(CAST(id AS VARCHAR) || '-' || strftime(dump_ts, '%Y-%m-%d %H:%M:%S.%f')) AS card_id_sk,
+         id AS card_id_bk, client_id AS user_id, card_brand, card_type, credit_limit, has_chip,
+         card_on_dark_web, dump_ts AS valid_from,
+         lead(dump_ts) OVER (PARTITION BY id ORDER BY dump_ts) AS valid_to
+  FROM cchg
+  WHERE n = 1 OR prev_state IS DISTINCT FROM
+        struct_pack(card_brand, card_type, credit_limit, has_chip, card_on_dark_web))"""
+
+# Category text of a bronze transaction: the lower-cased value of the latest code dump up to its load.
+SILVER_CTE = f"""
+mcc_at AS (
+  SELECT DISTINCT ON (m.k, loads.load_ts) m.k, loads.load_ts, lower(m.value) AS mcc_description
+  FROM (SELECT TRY_CAST(key AS INTEGER) AS k, value, timezone('UTC', dump_ts) AS dump_ts FROM mcc_ref) m
+  JOIN {LOADS_SQL} ON m.dump_ts <= loads.load_ts
+  ORDER BY m.k, loads.load_ts, m.dump_ts DESC),
+silver AS (
+  SELECT f.*, c.mcc_description FROM fact_rows f LEFT JOIN mcc_at c ON c.k = f.mcc AND c.load_ts = f.landed_at)"""

@@ -19,7 +19,8 @@ from cardlake.plans.warehouse import (
 )
 from cardlake.sources.sinks import write_by_month
 from cardlake.jobs.sql_fragments import (
-    BRONZE_TXN_CTE, CREDIT_RATING_SQL, INCOME_BRACKET_SQL, LOADS_SQL, TXN_CTE, USER_HISTORY_CTE,
+    BRONZE_TXN_CTE, CARD_HISTORY_CTE, CREDIT_RATING_SQL, INCOME_BRACKET_SQL, LOADS_SQL, SILVER_CTE, TXN_CTE,
+    USER_HISTORY_CTE,
 )
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
@@ -344,3 +345,35 @@ SELECT source_rows, CAST(source_total AS DOUBLE) AS source_total, fact_rows, CAS
        CAST(coalesce(source_total, 0) - coalesce(fact_total, 0) AS DOUBLE) AS difference,
        (coalesce(source_total, 0) - coalesce(fact_total, 0) = 0 AND source_rows = fact_rows) AS balanced
 FROM s, f"""
+
+CARD_SNAPSHOT_SQL = f"""WITH {CARD_HISTORY_CTE}
+SELECT *, valid_to IS NULL AS is_current, card_id_sk AS version_id FROM chist"""
+
+DIM_CARDS_SQL = f"""WITH {CARD_HISTORY_CTE}
+SELECT card_id_sk, card_id_bk, user_id, card_brand, card_type, credit_limit, has_chip, card_on_dark_web,
+       valid_from AS last_issued_at,
+       CASE WHEN credit_limit >= 20000 THEN 'Premium' WHEN credit_limit >= 10000 THEN 'Gold'
+            ELSE 'Standard' END AS card_tier,
+       CASE WHEN card_on_dark_web THEN 'CRITICAL - REISSUE REQUIRED' ELSE 'Safe' END AS security_status
+FROM chist WHERE valid_to IS NULL"""
+
+SILVER_TRANSACTIONS_SQL = f"""WITH {TXN_CTE}, {BRONZE_TXN_CTE}, {SILVER_CTE}
+SELECT id AS transaction_id, date AS transaction_date, client_id AS user_id, card_id, amount, use_chip,
+       merchant_id, merchant_city, merchant_state, zip, errors, mcc_description,
+       coalesce(merchant_city = 'ONLINE', false) AS is_online,
+       (errors IS NOT NULL AND errors <> '') AS has_error, landed_at AS silver_updated_at
+FROM silver"""
+
+FACT_TRANSACTIONS_SQL = f"""WITH {TXN_CTE}, {BRONZE_TXN_CTE}, {SILVER_CTE}, {USER_HISTORY_CTE}, {CARD_HISTORY_CTE}
+SELECT s.id AS transaction_id, s.date AS transaction_date, s.amount,
+       coalesce(s.merchant_city = 'ONLINE', false) AS is_online,
+       (s.errors IS NOT NULL AND s.errors <> '') AS has_error, s.mcc_description, s.merchant_city,
+       s.merchant_state, u.user_id_sk, u.credit_score AS user_credit_score_at_txn,
+       u.yearly_income AS user_income_at_txn, u.total_debt AS user_debt_at_txn,
+       c.card_id_sk, c.card_brand, c.card_type, c.card_on_dark_web AS card_compromised_at_txn,
+       coalesce(s.amount > u.yearly_income / 12, false) AS is_suspicious_high_amount
+FROM silver s
+LEFT JOIN uhist u ON u.user_id_bk = s.client_id AND u.valid_from <= s.date
+     AND (u.valid_to IS NULL OR s.date < u.valid_to)
+LEFT JOIN chist c ON c.card_id_bk = s.card_id AND c.valid_from <= s.date
+     AND (c.valid_to IS NULL OR s.date < c.valid_to)"""

@@ -10,13 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.incremental import dedupe_keys
 from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze, gold, silver
-from cardlake.plans.store import TableStore, run_loads, to_ts, warehouse_root
+from cardlake.plans.store import LOAD_COL, TableStore, run_loads, to_ts, warehouse_root
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
 JOB = "warehouse"
@@ -58,12 +58,27 @@ class Warehouse:
         return self.store.read_snapshot(name, k)
 
     def row_counts(self) -> DataFrame:
-        """Rows each table holds right after each committed load."""
-        rows = []
-        for entry in self.log:
-            for t in TABLE_ORDER:
-                rows.append((t, to_ts(entry["load_ts"]), int(entry[f"rows_{t}"])))
-        out = self.store.spark.createDataFrame(rows, "table string, load_ts timestamp, rows bigint")
+        """Rows each table holds right after each committed load.
+
+        One grouped count over the load folders of each table (Parquet row counts come from
+        file metadata); increment tables add up the rows of every load so far.
+        """
+        spark = self.store.spark
+        loads = spark.createDataFrame(
+            [(e["load_no"], to_ts(e["load_ts"])) for e in self.log], "load int, load_ts timestamp")
+        parts = []
+        for t in TABLE_ORDER:
+            per_load = (self.store.read_increments(t, self.last, keep_load=True)
+                        .groupBy(F.col(LOAD_COL).cast("int").alias("load")).count())
+            counted = loads.join(per_load, "load", "left").select(
+                "load", "load_ts", F.coalesce("count", F.lit(0)).alias("n"))
+            if t in INCREMENT_TABLES:
+                running = Window.orderBy("load").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                counted = counted.withColumn("n", F.sum("n").over(running))
+            parts.append(counted.select(F.lit(t).alias("table"), "load_ts", F.col("n").cast("bigint").alias("rows")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
         return out
 
 
@@ -75,20 +90,13 @@ def warehouse_step(spark: SparkSession, source_dir: str):
     mcc_ref = read_source(spark, source_dir, "mcc_ref")
 
     def step(store: TableStore, k: int, ts: dt.datetime, prev: dict) -> dict:
-        counts: dict[str, int] = {}
-        prior = {t: prev.get(f"rows_{t}", 0) for t in INCREMENT_TABLES}
-
         def snapshot(name: str, df: DataFrame) -> DataFrame:
             store.write_load(df, name, k)
-            out = store.read_snapshot(name, k)
-            counts[f"rows_{name}"] = out.count()
-            return out
+            return store.read_snapshot(name, k)
 
         def increment(name: str, df: DataFrame) -> DataFrame:
             store.write_load(df, name, k, sort_by=["transaction_date"])
-            out = store.read_increment(name, k)
-            counts[f"rows_{name}"] = prior[name] + out.count()
-            return out
+            return store.read_increment(name, k)
 
         def previous(name: str) -> DataFrame | None:
             return store.read_snapshot(name, k - 1) if k > 1 else None
@@ -110,19 +118,21 @@ def warehouse_step(spark: SparkSession, source_dir: str):
 
         # card snapshot, then silver
         card_hist = snapshot("card_snapshot", silver.card_history(previous("card_snapshot"), cards, ts))
-        increment("silver_transactions", silver.enrich_transactions(appended, mcc, ts))
+        silver_rows = increment("silver_transactions", silver.enrich_transactions(appended, mcc, ts))
         stamped = store.read_snapshot("bronze_users", k).where(F.col("bronze_updated_at") == F.lit(ts))
         user_hist = snapshot("user_history", silver.user_history(previous("user_history"), stamped, ts))
 
         # gold
         snapshot("dim_users", gold.dim_users(user_hist))
         snapshot("dim_cards", gold.dim_cards(card_hist))
+        # Silver rows of earlier loads were already offered to the fact under a mark that only
+        # grows, so only this load's silver rows can pass; reading them alone keeps a load's
+        # cost proportional to the load, not to the whole table.
         fact_mark = prev.get("fact_mark")
-        silver_all = store.read_increments("silver_transactions", k)
         fact = increment("fact_transactions", gold.fact_transactions(
-            silver_all, user_hist, card_hist, mark=to_ts(fact_mark) if fact_mark else None))
+            silver_rows, user_hist, card_hist, mark=to_ts(fact_mark) if fact_mark else None))
         new_fact_mark = later(fact_mark, max_ts_text(fact, "transaction_date"))
-        return {"txn_mark": new_txn_mark, "fact_mark": new_fact_mark, **counts}
+        return {"txn_mark": new_txn_mark, "fact_mark": new_fact_mark}
 
     return step
 
