@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.expressions import exact_sum
 
 FAR_FUTURE = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 
@@ -30,14 +29,24 @@ def check_unique(df: DataFrame, key: str) -> DataFrame:
 
 
 def check_balance(source: DataFrame, fact: DataFrame, amount: str = "amount") -> DataFrame:
-    """One row reconciling row counts and exact amount totals of a source and a fact."""
-    s = source.agg(F.count(F.lit(1)).alias("source_rows"), exact_sum(amount).alias("source_total"))
-    f = fact.agg(F.count(F.lit(1)).alias("fact_rows"), exact_sum(amount).alias("fact_total"))
-    both = s.crossJoin(f)  # two one-row aggregates
-    diff = (F.coalesce(F.col("source_total").cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
-            - F.coalesce(F.col("fact_total").cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)")))
-    return both.select(
-        "source_rows", "source_total", "fact_rows", "fact_total",
+    """One row reconciling row counts and exact amount totals of a source and a fact.
+
+    Both sides are tagged and unioned, then reduced by a single global aggregate
+    with conditional sums, so the check is one scan of each side and no join.
+    """
+    dec = "decimal(38,2)"
+    both = source.select(F.lit(True).alias("_src"), F.col(amount).cast("decimal(18,2)").alias("_a")).unionByName(
+        fact.select(F.lit(False).alias("_src"), F.col(amount).cast("decimal(18,2)").alias("_a")))
+    agg = both.agg(
+        F.count_if(F.col("_src")).alias("source_rows"),
+        F.sum(F.when(F.col("_src"), F.col("_a"))).cast(dec).alias("_st"),
+        F.count_if(~F.col("_src")).alias("fact_rows"),
+        F.sum(F.when(~F.col("_src"), F.col("_a"))).cast(dec).alias("_ft"),
+    )
+    diff = F.coalesce(F.col("_st"), F.lit(0).cast(dec)) - F.coalesce(F.col("_ft"), F.lit(0).cast(dec))
+    return agg.select(
+        "source_rows", F.col("_st").cast("double").alias("source_total"),
+        "fact_rows", F.col("_ft").cast("double").alias("fact_total"),
         diff.cast("double").alias("difference"),
         ((diff == 0) & (F.col("source_rows") == F.col("fact_rows"))).alias("balanced"),
     )
