@@ -24,6 +24,7 @@ from cardlake.functions.expressions import money, strip_blanks
 from cardlake.functions.rules import has_error
 from cardlake.jobs.history_variants import dump_versions
 from cardlake.operators.feed import distinct_transactions, fraud_labels
+from cardlake.operators.joins import lookup_join
 from cardlake.session import shared_dir
 from cardlake.sources.tables import read_source
 
@@ -109,7 +110,7 @@ def fraud_classifier_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     prior = train.agg(F.avg("label").alias("p")).first()["p"] or 0.0
     rates = train.groupBy("mcc").agg(
         ((F.sum("label") + F.lit(RATE_PRIOR * prior)) / (F.count(F.lit(1)) + F.lit(RATE_PRIOR))).alias("mcc_rate"))
-    scored_in = rows.join(F.broadcast(rates), "mcc", "left").withColumn(
+    scored_in = lookup_join(rows, rates, "mcc").withColumn(
         "mcc_rate", F.coalesce("mcc_rate", F.lit(prior)))
     scored_in = scored_in.na.fill(-1.0, [c for c in NUMERIC_FEATURES if c != "mcc_rate"])
     train = scored_in.where(F.col("label").isNotNull() & ~holdout)

@@ -111,16 +111,18 @@ def run_loads(store: TableStore, job: str, load_times: Sequence[dt.datetime], st
 
 
 def source_signature(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the source folder's path, file sizes and modification times."""
+    """Digest of the source folder's path and its top-level entries (name, size, modification time).
+
+    Only the top level is listed (one entry per feed), so the cost does not grow with the
+    number of data files; a replaced feed changes its entry and so the signature.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     parts = [source_dir]
     if fs.exists(path):
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for st in fs.listStatus(path):
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
     return digest(*sorted(parts))
 
 

@@ -29,8 +29,12 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+        """Replace the folder of ``batch_id`` with ``df`` (optionally partitioned inside it)."""
+        w = df.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(partition_by)
+        w.parquet(f"{self.path}/{BATCH_COL}={batch_id}")
 
     def _all(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):

@@ -48,11 +48,26 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # ---- transactions to facts
 
+MONTH_COL = "txn_month"
+
+
+def _month(c: str):
+    return F.trunc(F.to_date(F.col(c)), "month")
+
+
 def new_distinct_transactions(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Distinct dated transactions of a micro-batch whose id no earlier batch wrote."""
-    rows = distinct_transactions(batch.drop("deliveries") if "deliveries" in batch.columns else batch)
+    """Distinct dated transactions of a micro-batch whose id no earlier batch wrote.
+
+    ``seen`` holds ``transaction_id`` and ``txn_month`` and is stored partitioned by month.
+    A redelivery carries its original date, so only the months present in the batch
+    can hold its id: the anti join reads just those month folders (a handful of values,
+    collected once per batch), not every id ever written.
+    """
+    rows = distinct_transactions(batch)
     if seen is not None:
-        rows = rows.join(seen.select(F.col("transaction_id").alias("id")), "id", "left_anti")
+        months = [r[0] for r in rows.select(_month("date")).distinct().collect()]
+        recent = seen.where(F.col(MONTH_COL).isin(months)).select(F.col("transaction_id").alias("id"))
+        rows = rows.join(recent, "id", "left_anti")
     return rows
 
 
@@ -85,11 +100,14 @@ def stream_facts(spark: SparkSession, arrivals: str, codes: DataFrame, user_hist
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_distinct_transactions(batch, facts.before(batch_id))
-        facts.write(facts_for(fresh, codes, user_history, card_history), batch_id)
+        out = facts_for(fresh, codes, user_history, card_history).withColumn(MONTH_COL, _month("transaction_date"))
+        facts.write(out, batch_id, partition_by=MONTH_COL)
 
     run_available(read_arrivals(spark, arrivals, source_schema("card_txns")), handle, checkpoint)
     out = facts.read()
-    return out if out is not None else spark.createDataFrame([], facts_schema(spark, codes, user_history, card_history))
+    if out is None:
+        return spark.createDataFrame([], facts_schema(spark, codes, user_history, card_history))
+    return out.select(*STREAM_FACT_COLUMNS)
 
 
 def facts_schema(spark, codes, user_history, card_history):
@@ -112,10 +130,8 @@ def stream_daily_spend(spark: SparkSession, arrivals: str, out_path: str, checkp
         seen = ids.before(batch_id)
         fresh = new_distinct_transactions(batch, seen)
         fresh = fresh.select(F.col("id").alias("transaction_id"), "merchant_id", "date", "amount")
-        ids.write(fresh.select("transaction_id"), batch_id)
-        counted = ids.at(batch_id)
-        rows = fresh.join(counted, "transaction_id", "left_semi")
-        partials.write(rows.groupBy("merchant_id", F.to_date("date").alias("day")).agg(
+        ids.write(fresh.select("transaction_id", _month("date").alias(MONTH_COL)), batch_id, partition_by=MONTH_COL)
+        partials.write(fresh.groupBy("merchant_id", F.to_date("date").alias("day")).agg(
             F.count(F.lit(1)).alias("txns"),
             F.sum(F.col("amount").cast("decimal(18,2)")).alias("spend"),
             F.count_if(F.col("amount") < 0).alias("refunds")), batch_id)
