@@ -118,15 +118,20 @@ def fraud_classifier_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
                         stepSize=0.1, subsamplingRate=0.8, seed=SEED)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
-    scored = model.transform(scored_in).select(
-        "id", "label", vector_to_array("probability")[1].alias("fraud_score"))
+    base = f"{shared_dir(spark)}/cardlake"
+    # Score every transaction once and store the scores; the hold-out metrics and the result
+    # are read from the stored table.
+    model.transform(scored_in).select(
+        "id", "label", vector_to_array("probability")[1].alias("fraud_score"),
+    ).write.mode("overwrite").parquet(f"{base}/fraud_scores")
+    scored = spark.read.parquet(f"{base}/fraud_scores")
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
                                               metricName="areaUnderROC")
     test = scored.where(F.col("label").isNotNull() & holdout)
     auc = evaluator.evaluate(test)
-    base = f"{shared_dir(spark)}/cardlake"
     model.write().overwrite().save(f"{base}/fraud_model")
-    spark.createDataFrame([(float(auc), test.count(), int(test.where("label = 1").count()))],
+    counts = test.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("f")).first()
+    spark.createDataFrame([(float(auc), int(counts["n"]), int(counts["f"]))],
                           "holdout_auc double, holdout_rows bigint, holdout_fraud bigint") \
         .write.mode("overwrite").parquet(f"{base}/fraud_model_metrics")
     return scored.select(F.col("id").alias("transaction_id"), "fraud_score",
