@@ -118,3 +118,20 @@ mcc_at AS (
   ORDER BY m.k, loads.load_ts, m.dump_ts DESC),
 silver AS (
   SELECT f.*, c.mcc_description FROM fact_rows f LEFT JOIN mcc_at c ON c.k = f.mcc AND c.load_ts = f.landed_at)"""
+
+# The fact as loaded: every silver row with the user and card versions valid at its date.
+FACT_CTE = """
+fact AS (
+  SELECT s.id AS transaction_id, s.date AS transaction_date, s.amount,
+         coalesce(s.merchant_city = 'ONLINE', false) AS is_online,
+         (s.errors IS NOT NULL AND s.errors <> '') AS has_error, s.mcc_description, s.merchant_city,
+         s.merchant_state, u.user_id_sk, u.user_id_bk, u.credit_score AS user_credit_score_at_txn,
+         u.yearly_income AS user_income_at_txn, u.total_debt AS user_debt_at_txn,
+         c.card_id_sk, c.card_id_bk, c.credit_limit AS card_limit_at_txn, c.card_brand, c.card_type,
+         c.card_on_dark_web AS card_compromised_at_txn,
+         coalesce(s.amount > u.yearly_income / 12, false) AS is_suspicious_high_amount
+  FROM silver s
+  LEFT JOIN uhist u ON u.user_id_bk = s.client_id AND u.valid_from <= s.date
+       AND (u.valid_to IS NULL OR s.date < u.valid_to)
+  LEFT JOIN chist c ON c.card_id_bk = s.card_id AND c.valid_from <= s.date
+       AND (c.valid_to IS NULL OR s.date < c.valid_to))"""

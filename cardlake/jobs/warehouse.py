@@ -19,7 +19,7 @@ from cardlake.plans.warehouse import (
 )
 from cardlake.sources.sinks import write_by_month
 from cardlake.jobs.sql_fragments import (
-    BRONZE_TXN_CTE, CARD_HISTORY_CTE, CREDIT_RATING_SQL, INCOME_BRACKET_SQL, LOADS_SQL, SILVER_CTE, TXN_CTE,
+    BRONZE_TXN_CTE, CARD_HISTORY_CTE, CREDIT_RATING_SQL, FACT_CTE, INCOME_BRACKET_SQL, LOADS_SQL, SILVER_CTE, TXN_CTE,
     USER_HISTORY_CTE,
 )
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
@@ -377,3 +377,62 @@ LEFT JOIN uhist u ON u.user_id_bk = s.client_id AND u.valid_from <= s.date
      AND (u.valid_to IS NULL OR s.date < u.valid_to)
 LEFT JOIN chist c ON c.card_id_bk = s.card_id AND c.valid_from <= s.date
      AND (c.valid_to IS NULL OR s.date < c.valid_to)"""
+
+_FACT_WITH = f"WITH {TXN_CTE}, {BRONZE_TXN_CTE}, {SILVER_CTE}, {USER_HISTORY_CTE}, {CARD_HISTORY_CTE}, {FACT_CTE}"
+
+FACT_NATURAL_KEYS_SQL = f"""{_FACT_WITH}
+SELECT transaction_id, transaction_date, amount, is_online, has_error, mcc_description, merchant_city,
+       merchant_state, user_id_bk AS user_id, user_credit_score_at_txn, user_income_at_txn, user_debt_at_txn,
+       CASE WHEN user_id_bk IS NOT NULL THEN {CREDIT_RATING_SQL.format(c='user_credit_score_at_txn')} END
+         AS user_rating_at_txn,
+       card_id_bk AS card_id, card_brand, card_type, card_compromised_at_txn, is_suspicious_high_amount
+FROM fact"""
+
+SPEND_BY_RATING_AT_TXN_SQL = f"""{_FACT_WITH}
+SELECT CASE WHEN user_id_bk IS NOT NULL THEN {CREDIT_RATING_SQL.format(c='user_credit_score_at_txn')} END
+         AS credit_rating,
+       count(*) AS txn_count, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_spend
+FROM fact WHERE transaction_date > TIMESTAMP '2019-12-02 00:00:00' GROUP BY 1"""
+
+CHECK_REFERENCES_SQL = f"""{_FACT_WITH}
+SELECT count(*) AS fact_rows, count(*) FILTER (WHERE user_id_sk IS NULL) AS missing_user,
+       count(*) FILTER (WHERE card_id_sk IS NULL) AS missing_card,
+       count(*) FILTER (WHERE user_id_sk IS NULL AND card_id_sk IS NULL) AS missing_both,
+       count(*) FILTER (WHERE user_id_sk IS NULL) = 0 AND count(*) FILTER (WHERE card_id_sk IS NULL) = 0
+         AS complete
+FROM fact"""
+
+CARD_TIER_SPEND_SQL = f"""{_FACT_WITH}
+SELECT CAST(year(transaction_date) AS INTEGER) AS year,
+       CASE WHEN card_id_sk IS NULL THEN NULL WHEN card_limit_at_txn >= 20000 THEN 'Premium'
+            WHEN card_limit_at_txn >= 10000 THEN 'Gold' ELSE 'Standard' END AS card_tier,
+       is_online, count(*) AS txns, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS spend
+FROM fact GROUP BY 1, 2, 3"""
+
+SUSPICIOUS_SPEND_BY_USER_SQL = f"""{_FACT_WITH}
+SELECT user_id_bk AS user_id, count(*) AS suspicious_count,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS suspicious_amount, max(amount) AS largest,
+       min(transaction_date) AS first_at
+FROM fact WHERE is_suspicious_high_amount GROUP BY user_id_bk"""
+
+USER_VERSION_SPEND_SQL = f"""{_FACT_WITH}
+SELECT u.user_id_bk, u.valid_from, u.credit_score, count(f.transaction_id) AS txns,
+       coalesce(CAST(sum(CAST(f.amount AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS spend
+FROM uhist u LEFT JOIN fact f ON f.user_id_sk = u.user_id_sk
+GROUP BY u.user_id_sk, u.user_id_bk, u.valid_from, u.credit_score"""
+
+RATING_INCOME_CUBE_SQL = f"""WITH {USER_HISTORY_CTE},
+d AS (SELECT {CREDIT_RATING_SQL.format(c='credit_score')} AS credit_rating,
+             {INCOME_BRACKET_SQL.format(c='yearly_income')} AS income_bracket, yearly_income, credit_score
+      FROM uhist WHERE valid_to IS NULL)
+SELECT credit_rating, income_bracket, count(*) AS users, sum(yearly_income) AS total_income,
+       avg(credit_score) AS avg_score
+FROM d GROUP BY CUBE (credit_rating, income_bracket)"""
+
+DEBT_TO_INCOME_BY_RATING_SQL = f"""WITH {USER_HISTORY_CTE},
+d AS (SELECT {CREDIT_RATING_SQL.format(c='credit_score')} AS credit_rating,
+             CASE WHEN yearly_income > 0 THEN total_debt / yearly_income END AS ratio
+      FROM uhist WHERE valid_to IS NULL)
+SELECT credit_rating, count(*) AS users, count(ratio) AS with_ratio, avg(ratio) AS avg_ratio,
+       count(*) FILTER (WHERE ratio > 1) AS over_one
+FROM d GROUP BY credit_rating"""
