@@ -20,7 +20,7 @@ from cardlake.plans.warehouse import (
 from cardlake.sources.sinks import write_by_month
 from cardlake.jobs.sql_fragments import (
     BRONZE_TXN_CTE, CARD_HISTORY_CTE, CREDIT_RATING_SQL, FACT_CTE, INCOME_BRACKET_SQL, LOADS_SQL, SILVER_CTE, TXN_CTE,
-    USER_HISTORY_CTE,
+    USER_HISTORY_CTE, money_sql,
 )
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
@@ -436,3 +436,66 @@ d AS (SELECT {CREDIT_RATING_SQL.format(c='credit_score')} AS credit_rating,
 SELECT credit_rating, count(*) AS users, count(ratio) AS with_ratio, avg(ratio) AS avg_ratio,
        count(*) FILTER (WHERE ratio > 1) AS over_one
 FROM d GROUP BY credit_rating"""
+
+BRONZE_USERS_SQL = f"""WITH {USER_HISTORY_CTE}
+SELECT DISTINCT ON (id) id AS user_id, current_age, retirement_age, birth_year, birth_month, gender, address,
+       latitude, longitude, {money_sql('per_capita_income')} AS per_capita_income,
+       {money_sql('yearly_income')} AS yearly_income, {money_sql('total_debt')} AS total_debt, credit_score,
+       num_credit_cards, timezone('UTC', created_at) AS created_at, fp AS bronze_row_hash,
+       dump_ts AS bronze_updated_at
+FROM uchg WHERE prev_fp IS NULL OR prev_fp <> fp ORDER BY id, dump_ts DESC"""
+
+BRONZE_CARDS_SQL = f"""WITH {CARD_HISTORY_CTE}
+SELECT DISTINCT ON (id) id AS card_id, client_id AS user_id, card_brand, card_type, card_number, expires,
+       has_chip, num_cards_issued, {money_sql('credit_limit')} AS credit_limit, acct_open_date,
+       year_pin_last_changed,
+       CASE lower(card_on_dark_web) WHEN 'yes' THEN true WHEN 'no' THEN false END AS card_on_dark_web,
+       fp AS bronze_row_hash, dump_ts AS bronze_updated_at
+FROM ctaken ORDER BY id, dump_ts DESC"""
+
+BRONZE_MCC_SQL = f"""WITH
+m AS (SELECT DISTINCT ON (key, dump_ts) key, value, timezone('UTC', dump_ts) AS dump_ts FROM mcc_ref
+      WHERE timezone('UTC', dump_ts) IN (SELECT load_ts FROM {LOADS_SQL})),
+f AS (SELECT *, md5(concat_ws(chr(31), coalesce(key, 'NA'), coalesce(value, 'NA'))) AS fp FROM m),
+t AS (SELECT *, lag(fp) OVER (PARTITION BY TRY_CAST(key AS INTEGER) ORDER BY dump_ts) AS prev_fp FROM f)
+SELECT DISTINCT ON (TRY_CAST(key AS INTEGER)) TRY_CAST(key AS INTEGER) AS mcc_code,
+       lower(value) AS mcc_description, fp AS bronze_row_hash, dump_ts AS bronze_updated_at
+FROM t WHERE prev_fp IS NULL OR prev_fp <> fp ORDER BY TRY_CAST(key AS INTEGER), dump_ts DESC"""
+
+DIM_USERS_NATURAL_KEYS_SQL = f"""WITH {USER_HISTORY_CTE}
+SELECT user_id_bk AS user_id, current_age, retirement_age, birth_year, birth_month, gender, address,
+       latitude, longitude, per_capita_income, yearly_income, total_debt, credit_score, num_credit_cards,
+       updated_at AS last_updated_at, {CREDIT_RATING_SQL.format(c='credit_score')} AS credit_rating,
+       {INCOME_BRACKET_SQL.format(c='yearly_income')} AS income_bracket
+FROM uhist WHERE valid_to IS NULL"""
+
+DIM_CARDS_NATURAL_KEYS_SQL = f"""WITH {CARD_HISTORY_CTE}
+SELECT card_id_bk AS card_id, user_id, card_brand, card_type, credit_limit, has_chip, card_on_dark_web,
+       valid_from AS last_issued_at,
+       CASE WHEN credit_limit >= 20000 THEN 'Premium' WHEN credit_limit >= 10000 THEN 'Gold'
+            ELSE 'Standard' END AS card_tier,
+       CASE WHEN card_on_dark_web THEN 'CRITICAL - REISSUE REQUIRED' ELSE 'Safe' END AS security_status
+FROM chist WHERE valid_to IS NULL"""
+
+CHECK_FRESHNESS_SQL = f"""{_FACT_WITH}
+SELECT max(transaction_date) AS newest, TIMESTAMP '2020-01-01 00:00:00' AS as_of, CAST(24 AS INTEGER) AS sla_hours,
+       coalesce(max(transaction_date) >= TIMESTAMP '2019-12-31 00:00:00', false) AS fresh
+FROM fact"""
+
+CARDS_AS_OF_SQL = f"""WITH {CARD_HISTORY_CTE}
+SELECT card_id_bk, user_id, card_brand, card_type, credit_limit, card_on_dark_web, valid_from FROM chist
+WHERE valid_from <= TIMESTAMP '2018-06-30 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2018-06-30 00:00:00')"""
+
+USER_SPEND_PROFILE_SQL = f"""WITH {TXN_CTE}, {USER_HISTORY_CTE}, {CARD_HISTORY_CTE},
+cc AS (SELECT user_id, count(*) AS n FROM chist WHERE valid_to IS NULL GROUP BY user_id),
+sp AS (SELECT client_id, count(*) AS txns, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS spend,
+              min(date) AS first_txn, max(date) AS last_txn,
+              avg(CASE WHEN merchant_city = 'ONLINE' THEN 1.0 ELSE 0.0 END) AS online_share
+       FROM dtx GROUP BY client_id)
+SELECT u.user_id_bk AS user_id, {CREDIT_RATING_SQL.format(c='u.credit_score')} AS credit_rating,
+       {INCOME_BRACKET_SQL.format(c='u.yearly_income')} AS income_bracket,
+       coalesce(cc.n, 0) AS current_cards, coalesce(sp.txns, 0) AS txns, coalesce(sp.spend, 0.0) AS spend,
+       sp.first_txn, sp.last_txn, sp.online_share
+FROM uhist u LEFT JOIN cc ON cc.user_id = u.user_id_bk LEFT JOIN sp ON sp.client_id = u.user_id_bk
+WHERE u.valid_to IS NULL"""
