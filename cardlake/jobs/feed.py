@@ -18,7 +18,8 @@ from cardlake.functions.expressions import (
 )
 from cardlake.functions.rules import has_error
 from cardlake.jobs.sql_fragments import CODES_CTE, LABEL_CTE, TXN_CTE, money_sql
-from cardlake.operators.feed import distinct_transactions, fraud_labels, latest_code_values
+from cardlake.jobs.common import stored_distinct_transactions
+from cardlake.operators.feed import fraud_labels, latest_code_values
 from cardlake.operators.joins import lookup_join
 from cardlake.operators.latest import latest_per_key
 from cardlake.operators.rolling import trailing_window_aggregates
@@ -35,7 +36,7 @@ QUANTILE_ACCURACY = 10_000   # percentile_approx: rank error at most 1/accuracy
 
 
 def _txns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_transactions(read_source(spark, source_dir, "card_txns"))
+    return stored_distinct_transactions(spark, source_dir)
 
 
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from cardlake.functions.expressions import money, strip_blanks
 from cardlake.functions.rules import has_error
 from cardlake.jobs.history_variants import dump_versions
-from cardlake.operators.feed import distinct_transactions, fraud_labels
+from cardlake.jobs.common import stored_distinct_transactions
+from cardlake.operators.feed import fraud_labels
 from cardlake.operators.joins import lookup_join
 from cardlake.session import shared_dir
 from cardlake.sources.tables import read_source
@@ -98,7 +99,7 @@ def fraud_classifier_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     The fitted pipeline and its hold-out area under the ROC curve are stored
     under the shared folder (``fraud_model`` and ``fraud_model_metrics``).
     """
-    txns = distinct_transactions(read_source(spark, source_dir, "card_txns"))
+    txns = stored_distinct_transactions(spark, source_dir)
     labels = fraud_labels(read_source(spark, source_dir, "fraud_flags")).select(
         F.col("transaction_id").alias("id"), F.col("is_fraud").cast("double").alias("label"))
     feats = fraud_features(txns, read_source(spark, source_dir, "user_dumps"),

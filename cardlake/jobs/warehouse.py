@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.expressions import exact_sum, month_start
 from cardlake.functions.rules import card_tier
 from cardlake.operators import quality
-from cardlake.operators.feed import distinct_transactions
+from cardlake.jobs.common import stored_distinct_transactions
 from cardlake.operators.history import as_of
 from cardlake.plans import gold, silver
 from cardlake.plans.store import to_ts
@@ -174,7 +174,7 @@ def user_spend_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     users = wh.table("dim_users").select(F.col("user_id_bk").alias("user_id"), "credit_rating", "income_bracket")
     cards = wh.table("dim_cards").groupBy("user_id").agg(F.count(F.lit(1)).alias("current_cards"))
-    txns = distinct_transactions(read_source(spark, source_dir, "card_txns"))
+    txns = stored_distinct_transactions(spark, source_dir)
     spend = txns.groupBy(F.col("client_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("txns"),
         exact_sum("amount").alias("spend"),
@@ -232,7 +232,7 @@ def check_fact_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    source = distinct_transactions(read_source(spark, source_dir, "card_txns"))
+    source = stored_distinct_transactions(spark, source_dir)
     return quality.check_balance(source, fact_transactions(spark, source_dir))
 
 
@@ -285,7 +285,7 @@ def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_rows_lost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated transactions the strict mark kept out of the warehouse."""
-    txns = distinct_transactions(read_source(spark, source_dir, "card_txns"))
+    txns = stored_distinct_transactions(spark, source_dir)
     appended = bronze_transactions(spark, source_dir).select(F.col("transaction_id").alias("id"))
     return txns.join(appended, "id", "left_anti").select(
         F.col("id").alias("transaction_id"), F.col("date").alias("transaction_date"),

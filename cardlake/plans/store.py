@@ -135,3 +135,26 @@ def to_ts(value: str | dt.datetime) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(value)
+
+
+def derived_table(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame],
+                  partition_by: str | None = None) -> DataFrame:
+    """A table derived from the source folder, computed once and then read from storage.
+
+    It lives beside the warehouse of ``source_dir`` (same signature, so a changed
+    source gets a new one).  The table counts as written once Spark's ``_SUCCESS``
+    marker exists; a write that stopped half way is redone, overwriting only this folder.
+    """
+    path = f"{warehouse_root(spark, source_dir)}/derived/{name}"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
