@@ -15,6 +15,9 @@ last committed state, overwriting its own partial folders only.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import hashlib
+import pathlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,9 +129,19 @@ def source_signature(spark: SparkSession, source_dir: str) -> str:
     return digest(*sorted(parts))
 
 
+@functools.cache
+def code_signature() -> str:
+    """Digest of the library's own source, so tables built by other code are not reused."""
+    root = pathlib.Path(__file__).resolve().parents[1]
+    parts = []
+    for f in sorted(root.rglob("*.py")):
+        parts.append(f"{f.relative_to(root)}:{hashlib.sha1(f.read_bytes()).hexdigest()}")
+    return digest(*parts)
+
+
 def warehouse_root(spark: SparkSession, source_dir: str, name: str = "warehouse") -> str:
-    """Working root for the warehouse built from one source folder, inside the shared folder."""
-    return f"{shared_dir(spark)}/cardlake/{name}-{source_signature(spark, source_dir)}"
+    """Working root for the warehouse built from one source folder by this code, in the shared folder."""
+    return f"{shared_dir(spark)}/cardlake/{name}-{digest(source_signature(spark, source_dir), code_signature())}"
 
 
 def to_ts(value: str | dt.datetime) -> dt.datetime:
