@@ -17,12 +17,12 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import hashlib
+import json
 import pathlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cardlake.session import digest, shared_dir
 
@@ -52,8 +52,10 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.load_path(table, load_no))
 
     # ---- reads
-    def read_snapshot(self, table: str, load_no: int) -> DataFrame:
-        return self.spark.read.parquet(self.load_path(table, load_no))
+    def read_snapshot(self, table: str, load_no: int, schema=None) -> DataFrame:
+        """One load's folder of a table (``schema`` skips reading it from the files)."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.load_path(table, load_no))
 
     def read_increments(self, table: str, up_to: int, keep_load: bool = False) -> DataFrame:
         df = (
@@ -63,27 +65,49 @@ class TableStore:
         )
         return df if keep_load else df.drop(LOAD_COL)
 
-    def read_increment(self, table: str, load_no: int) -> DataFrame:
-        return self.spark.read.parquet(self.load_path(table, load_no))
+    def read_increment(self, table: str, load_no: int, schema=None) -> DataFrame:
+        return self.read_snapshot(table, load_no, schema)
 
     # ---- load log
+    # One small JSON file per committed load, written and read through the Hadoop file
+    # system API (no Spark job): written to a hidden name, then renamed into place.
     def log_path(self, job: str) -> str:
         return f"{self.root}/_loads/{job}"
 
+    def _fs(self, path):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def committed(self, job: str) -> list[dict]:
-        """Committed loads of a job, in order (one small row per load)."""
-        try:
-            rows = self.spark.read.json(self.log_path(job)).collect()
-        except AnalysisException:
+        """Committed loads of a job, in order (one small entry per load)."""
+        folder, fs = self._fs(self.log_path(job))
+        if not fs.exists(folder):
             return []
-        out = sorted((r.asDict() for r in rows), key=lambda r: r["load_no"])
-        return out
+        io = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+        out = []
+        for st in fs.listStatus(folder):
+            name = st.getPath().getName()
+            if name.startswith(f"{LOAD_COL}=") and name.endswith(".json"):
+                stream = fs.open(st.getPath())
+                try:
+                    out.append(json.loads(io.toString(stream, "UTF-8")))
+                finally:
+                    stream.close()
+        return sorted(out, key=lambda r: r["load_no"])
 
     def commit(self, job: str, load_no: int, load_ts: dt.datetime, **info) -> None:
-        row = {"load_no": load_no, "load_ts": load_ts.isoformat(), **info}
-        self.spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(
-            f"{self.log_path(job)}/{LOAD_COL}={load_no:02d}"
-        )
+        entry = json.dumps({"load_no": load_no, "load_ts": load_ts.isoformat(), **info})
+        final, fs = self._fs(f"{self.log_path(job)}/{LOAD_COL}={load_no:02d}.json")
+        tmp, _ = self._fs(f"{self.log_path(job)}/.{LOAD_COL}={load_no:02d}.json.tmp")
+        stream = fs.create(tmp, True)
+        try:
+            stream.write(bytearray(entry.encode("utf-8")))
+        finally:
+            stream.close()
+        if fs.exists(final):
+            fs.delete(final, False)
+        fs.rename(tmp, final)
 
 
 StepFn = Callable[[TableStore, int, dt.datetime, dict], dict]

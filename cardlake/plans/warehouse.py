@@ -92,11 +92,11 @@ def warehouse_step(spark: SparkSession, source_dir: str):
     def step(store: TableStore, k: int, ts: dt.datetime, prev: dict) -> dict:
         def snapshot(name: str, df: DataFrame) -> DataFrame:
             store.write_load(df, name, k)
-            return store.read_snapshot(name, k)
+            return store.read_snapshot(name, k, schema=df.schema)
 
         def increment(name: str, df: DataFrame) -> DataFrame:
             store.write_load(df, name, k, sort_by=["transaction_date"])
-            return store.read_increment(name, k)
+            return store.read_increment(name, k, schema=df.schema)
 
         def previous(name: str) -> DataFrame | None:
             return store.read_snapshot(name, k - 1) if k > 1 else None
