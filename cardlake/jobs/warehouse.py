@@ -99,7 +99,8 @@ def fact_natural_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rebuilt from the whole feed with the gates off; both histories kept."""
     wh = warehouse(spark, source_dir)
-    return rebuild_fact(spark, source_dir, wh, DEFAULT_LOAD_TIMES[-1])
+    return rebuild_fact(spark, source_dir, wh, DEFAULT_LOAD_TIMES[-1],
+                        stored_distinct_transactions(spark, source_dir))
 
 
 def full_refresh_reset_users(spark: SparkSession, source_dir: str) -> DataFrame:

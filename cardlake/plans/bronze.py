@@ -45,6 +45,17 @@ def stage_transactions(raw: DataFrame, run_ts) -> DataFrame:
     )
 
 
+def stage_distinct_transactions(rows: DataFrame, run_ts) -> DataFrame:
+    """Bronze columns for distinct transactions whose money is already parsed."""
+    return rows.select(
+        F.col("id").alias("transaction_id"),
+        F.col("date").alias("transaction_date"),
+        F.col("client_id").alias("user_id"),
+        "card_id", "amount", "use_chip", "merchant_id", "merchant_city", "merchant_state", "zip", "mcc",
+        "errors", F.lit(run_ts).cast("timestamp").alias("bronze_updated_at"),
+    )
+
+
 def stage_users(raw: DataFrame, run_ts) -> DataFrame:
     """Typed user rows with the fingerprint of the raw tracked texts."""
     return raw.select(

@@ -71,9 +71,15 @@ def join_versions(txns: DataFrame, user_history: DataFrame, card_history: DataFr
 
 
 def fact_transactions(silver: DataFrame, user_history: DataFrame, card_history: DataFrame,
-                      mark=None) -> DataFrame:
-    """Fact rows for silver transactions dated strictly after ``mark`` (all when None)."""
-    fresh = dedupe_keys(after_high_water(silver, "transaction_date", mark), "transaction_id")
+                      mark=None, deduplicate: bool = True) -> DataFrame:
+    """Fact rows for silver transactions dated strictly after ``mark`` (all when None).
+
+    ``deduplicate=False`` trusts the input to hold one row per transaction id
+    (silver does), which saves a shuffle of the rows by id.
+    """
+    fresh = after_high_water(silver, "transaction_date", mark)
+    if deduplicate:
+        fresh = dedupe_keys(fresh, "transaction_id")
     joined = join_versions(fresh, user_history, card_history)
     return joined.select(
         "transaction_id", "transaction_date", "amount", "is_online", "has_error",

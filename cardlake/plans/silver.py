@@ -33,9 +33,13 @@ CARD_HISTORY_COLUMNS = (
 )
 
 
-def enrich_transactions(bronze_delta: DataFrame, mcc: DataFrame, run_ts) -> DataFrame:
-    """Category text, online and error flags for newly stamped bronze rows, one row per id."""
-    delta = dedupe_keys(bronze_delta, "transaction_id")
+def enrich_transactions(bronze_delta: DataFrame, mcc: DataFrame, run_ts, deduplicate: bool = True) -> DataFrame:
+    """Category text, online and error flags for newly stamped bronze rows, one row per id.
+
+    Rows of one id in a delta are copies; ``deduplicate=False`` skips collapsing
+    them when the caller already holds one row per id.
+    """
+    delta = dedupe_keys(bronze_delta, "transaction_id") if deduplicate else bronze_delta
     codes = mcc.select(F.col("mcc_code").alias("mcc"), "mcc_description")
     joined = lookup_join(delta, codes, "mcc")
     return joined.select(

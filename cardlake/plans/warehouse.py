@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.operators.incremental import dedupe_keys
 from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze, gold, silver
 from cardlake.plans.store import LOAD_COL, TableStore, run_loads, to_ts, warehouse_root
@@ -130,7 +129,7 @@ def warehouse_step(spark: SparkSession, source_dir: str):
         # cost proportional to the load, not to the whole table.
         fact_mark = prev.get("fact_mark")
         fact = increment("fact_transactions", gold.fact_transactions(
-            silver_rows, user_hist, card_hist, mark=to_ts(fact_mark) if fact_mark else None))
+            silver_rows, user_hist, card_hist, mark=to_ts(fact_mark) if fact_mark else None, deduplicate=False))
         new_fact_mark = later(fact_mark, max_ts_text(fact, "transaction_date"))
         return {"txn_mark": new_txn_mark, "fact_mark": new_fact_mark}
 
@@ -146,26 +145,27 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     return Warehouse(store)
 
 
-def full_refresh_fact(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
+def full_refresh_fact(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime,
+                      distinct_txns: DataFrame) -> DataFrame:
     """Rebuild bronze, silver and the fact from whole sources with the gates off, keeping both histories.
 
-    Each rebuilt table replaces its previous refresh under ``<root>/full_refresh`` and is read back
-    before the next one is built, so every step starts from stored rows.
+    ``distinct_txns`` holds every dated transaction once (money parsed), so no
+    step needs to collapse repeats again.  Each rebuilt table replaces its
+    previous refresh under ``<root>/full_refresh`` and is read back before the
+    next one is built, so every step starts from stored rows.
     """
-    txns = read_source(spark, source_dir, "card_txns")
     mcc_ref = read_source(spark, source_dir, "mcc_ref")
     base = f"{wh.store.root}/full_refresh"
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{base}/{name}")
-        return spark.read.parquet(f"{base}/{name}")
-
-    dated = txns.where(F.col("date").isNotNull())
-    staged = stored(dedupe_keys(bronze.stage_transactions(dated, run_ts), "transaction_id"),
-                    "bronze_transactions")
-    enriched = stored(silver.enrich_transactions(staged, latest_codes(mcc_ref), run_ts), "silver_transactions")
-    return stored(gold.fact_transactions(enriched, wh.table("user_history"), wh.table("card_snapshot")),
-                  "fact_transactions")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    staged = stored(bronze.stage_distinct_transactions(distinct_txns, run_ts), "bronze_transactions")
+    enriched = stored(silver.enrich_transactions(staged, latest_codes(mcc_ref), run_ts, deduplicate=False),
+                      "silver_transactions")
+    return stored(gold.fact_transactions(enriched, wh.table("user_history"), wh.table("card_snapshot"),
+                                         deduplicate=False), "fact_transactions")
 
 
 def reset_user_history(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
