@@ -12,8 +12,10 @@ Sub-packages:
 * ``functions`` - column expressions (money parsing, fingerprints, business rules).
 * ``operators`` - generic DataFrame operators (incremental gates, upserts,
   type-2 history, point-in-time joins, cleaning, quality checks).
-* ``plans``     - the composed warehouse loads and the reports built on them.
+* ``plans``     - the bronze, silver and gold steps, the load store and the ordered load.
 * ``streaming`` - Structured Streaming versions of the incremental loads.
+* ``jobs``      - runnable jobs ``job(spark, source_dir) -> DataFrame``: warehouse tables,
+  reports, checks, file ingestion, alternative load strategies and fraud scoring.
 """
 
 __all__ = ["session"]
