@@ -80,3 +80,27 @@ def test_store_layout_keeps_each_load(spark, sf_dir):
     wh = W.warehouse(spark, sf_dir)
     assert isinstance(wh.store, TableStore)
     assert wh.table("user_history", 1).count() <= wh.table("user_history", 5).count()
+
+
+def test_month_rewrite_leaves_other_months_untouched(spark, sf_dir):
+    import os
+
+    from cardlake.functions.expressions import month_start
+    from cardlake.sources.sinks import write_by_month
+
+    fact = W.fact_transactions(spark, sf_dir).select(
+        "transaction_id", "transaction_date", "amount", month_start("transaction_date").alias("txn_month"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fact"
+    write_by_month(fact, path, "txn_month", "transaction_date")
+    folders = sorted(d for d in os.listdir(path) if d.startswith("txn_month="))
+    target, other = folders[0], folders[1]
+    before = {f: os.path.getmtime(os.path.join(path, other, f)) for f in os.listdir(os.path.join(path, other))}
+    month = spark.read.parquet(path).where(F.col("txn_month") == target.split("=")[1]).first().txn_month
+    write_by_month(fact.withColumn("amount", F.col("amount") * 0), path, "txn_month", "transaction_date",
+                   months=[month])
+    after = {f: os.path.getmtime(os.path.join(path, other, f)) for f in os.listdir(os.path.join(path, other))}
+    assert before == after
+    back = spark.read.parquet(path)
+    assert back.count() == fact.count()
+    assert back.where((F.col("txn_month") == month) & (F.col("amount") != 0)).count() == 0
+    assert back.where((F.col("txn_month") != month) & (F.col("amount") != 0)).count() > 0
