@@ -437,3 +437,19 @@ MCC_INSERT_ONLY_DIM_SQL = """
 SELECT TRY_CAST(key AS INTEGER) AS mcc_code, arg_min(value, dump_ts) AS mcc_description,
        min(timezone('UTC', dump_ts)) AS first_loaded
 FROM mcc_ref WHERE TRY_CAST(key AS INTEGER) IS NOT NULL GROUP BY 1"""
+
+STAGE_USERS_DECIMAL_SQL = f"""WITH
+d AS (SELECT DISTINCT ON (id) * FROM user_dumps WHERE timezone('UTC', dump_ts) = TIMESTAMP '2020-01-01 00:00:00'),
+s AS (
+  SELECT id AS user_id, current_age, retirement_age, birth_year, birth_month, gender, address,
+         CAST(latitude AS DECIMAL(9,6)) AS latitude, CAST(longitude AS DECIMAL(9,6)) AS longitude,
+         CAST({money_sql('per_capita_income').replace('AS DOUBLE', 'AS DECIMAL(18,2)')} AS DECIMAL(18,2)) AS per_capita_income,
+         CAST({money_sql('yearly_income').replace('AS DOUBLE', 'AS DECIMAL(18,2)')} AS DECIMAL(18,2)) AS yearly_income,
+         CAST({money_sql('total_debt').replace('AS DOUBLE', 'AS DECIMAL(18,2)')} AS DECIMAL(18,2)) AS total_debt,
+         credit_score, num_credit_cards
+  FROM d)
+SELECT *, md5(to_json([address, CAST(per_capita_income AS VARCHAR), CAST(yearly_income AS VARCHAR),
+                       CAST(total_debt AS VARCHAR), CAST(credit_score AS VARCHAR),
+                       CAST(num_credit_cards AS VARCHAR)])) AS row_hash,
+       TIMESTAMP '2020-01-01 00:00:00' AS updated_at
+FROM s"""
