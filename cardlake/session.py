@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pathlib
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,12 @@ def local_session(app: str = "cardlake", cores: int = 8, checkpoint_dir: str | N
 
 
 def configure(spark: SparkSession) -> None:
-    """Session-level SQL settings every job relies on."""
+    """Session-level settings every job relies on.
+
+    Python workers on this machine also get the folder this package was imported
+    from; on a cluster the package is installed or shipped with the application.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(pathlib.Path(__file__).resolve().parents[1]))
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
