@@ -188,7 +188,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     sizes = families.groupBy("component").agg(F.count("*").alias("members"))
     blocks = families.join(sizes, "component").select(
         F.col("id").alias("doc_id"), _block_keys(F.col("id"), F.col("component"), F.col("members")).alias("keys"))
-    sets = (texts.join(blocks, "doc_id").mapInArrow(
+    sets = (texts.join(blocks.hint("merge"), "doc_id").mapInArrow(
         _sets(shingle_words), "id long, shingles binary, keys array<struct<family:long,i:int,j:int>>"))
     links = (sets.select("id", "shingles", F.explode("keys").alias("key")).groupBy("key")
              .applyInArrow(_links(percent), "a long, b long"))

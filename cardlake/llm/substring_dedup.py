@@ -165,7 +165,7 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     counts = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     repeated = (anchors.join(counts, "anchor").groupBy("doc_id")
                 .agg(F.collect_set(F.struct("anchor", (F.col("n") > FREQUENT).alias("frequent"))).alias("repeated")))
-    segments = stored(texts.join(repeated, "doc_id").mapInArrow(
+    segments = stored(texts.join(repeated.hint("merge"), "doc_id").mapInArrow(
         _segments(window), "doc_id long, start int, windows int, key long, digest long, words array<long>"),
         "segments")
 
@@ -237,5 +237,5 @@ def without_repeats(documents: DataFrame, window: int = 20, joined: bool = False
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     spans = repeated_spans(documents, window).select("doc_id", "spans")
-    return texts.join(spans, "doc_id").mapInArrow(
+    return texts.join(spans.hint("merge"), "doc_id").mapInArrow(
         _keep(joined), "doc_id long, text string, n_removed long, n_words long")
