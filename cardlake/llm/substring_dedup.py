@@ -25,14 +25,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlake.llm.components import stored
 from cardlake.llm.fm_index import FmIndex
-from cardlake.llm.text_arrays import Words, lists, ragged, run_hashes, slices, window_hashes
+from cardlake.llm.text_arrays import Words, by_row, lists, ragged, run_hashes, slices, window_hashes
 
 ANCHOR = 8
 SHARD_WORDS = 1 << 16
-FREQUENT = 500
+FREQUENT = 4000
 
 
 def anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,23 +60,26 @@ def anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _profiles(window: int):
-    """Per text: word count, hash of the word sequence, anchors of its windows."""
+    """Per text: word count, hash of the word sequence, distinct anchors, whether one recurs inside."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
                 words = Words(batch.column(1))
                 row, _, _, anchor = anchored_runs(words, window)
+                distinct, shared = by_row(row, anchor)
+                recurs = np.bincount(row[shared], minlength=len(words)) > 0
+                row, anchor = row[distinct], anchor[distinct]
                 counts, first = words.counts(), words.first[:-1]
                 digests = [run_hashes(words.hashes ^ np.uint64(salt), first, counts) for salt in (0, 0x5DEECE66D)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(counts, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests),
-                     lists(anchor.view(np.int64), np.bincount(row, minlength=len(words)), pa.int64())],
-                    ["doc_id", "n_words", "h1", "h2", "anchors"])
+                     lists(anchor.view(np.int64), np.bincount(row, minlength=len(words)), pa.int64()),
+                     pa.array(recurs)], ["doc_id", "n_words", "h1", "h2", "anchors", "recurs"])
     return run
 
 
 def _segments(window: int):
-    """The segments of each text whose anchors occur elsewhere too.
+    """The segments of each text whose anchors occur elsewhere too, in this text or another.
 
     A segment equal to an earlier one of the same batch leaves its words out.
     """
@@ -94,7 +98,9 @@ def _segments(window: int):
                 pair = np.rec.fromarrays((owner[order], value[order]))
                 at = np.minimum(np.searchsorted(pair, np.rec.fromarrays((row, anchor))), max(len(pair) - 1, 0))
                 hit = (pair[at] == np.rec.fromarrays((row, anchor))) if len(pair) else np.zeros(len(row), bool)
-                row, start, count, anchor, spread = (x[hit] for x in (row, start, count, anchor, frequent[order][at]))
+                spread = hit & frequent[order][at] if len(pair) else hit
+                hit |= by_row(row, anchor)[1]
+                row, start, count, anchor, spread = (x[hit] for x in (row, start, count, anchor, spread))
                 times = np.where(spread, count, 1)
                 row, anchor, single = (np.repeat(x, times) for x in (row, anchor, spread))
                 start, count = np.where(single, ragged(start, times), np.repeat(start, times)), np.where(
@@ -154,7 +160,7 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(texts.mapInArrow(
-        _profiles(window), "doc_id long, n_words long, h1 long, h2 long, anchors array<long>"), "profiles")
+        _profiles(window), "doc_id long, n_words long, h1 long, h2 long, anchors array<long>, recurs boolean"), "profiles")
     key = ["h1", "h2", "n_words"]
     copies = (profiles.where(F.col("n_words") >= window).groupBy(*key)
               .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"))
@@ -165,6 +171,9 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     counts = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     repeated = (anchors.join(counts, "anchor").groupBy("doc_id")
                 .agg(F.collect_set(F.struct("anchor", (F.col("n") > FREQUENT).alias("frequent"))).alias("repeated")))
+    recurring = profiles.where("recurs and not copied").select("doc_id")
+    repeated = repeated.join(recurring, "doc_id", "full").select("doc_id", F.coalesce(
+        "repeated", F.array().cast("array<struct<anchor:long,frequent:boolean>>")).alias("repeated"))
     segments = stored(texts.join(repeated.hint("merge"), "doc_id").mapInArrow(
         _segments(window), "doc_id long, start int, windows int, key long, digest long, words array<long>"),
         "segments")
@@ -224,18 +233,22 @@ def _keep(joined: bool):
                     len(words), pa.py_buffer(lengths.astype(np.int64)), pa.py_buffer(raw[take].tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), text.cast(pa.string()), pa.array(n_removed, pa.int64()),
-                     pa.array(words.counts(), pa.int64())], ["doc_id", "text", "n_removed", "n_words"])
+                     pa.array(words.counts(), pa.int64()), *batch.columns[3:]],
+                    ["doc_id", "text", "n_removed", "n_words", *batch.schema.names[3:]])
     return run
 
 
-def without_repeats(documents: DataFrame, window: int = 20, joined: bool = False) -> DataFrame:
-    """(doc_id, text, n_removed, n_words): every document without the words that repeat earlier text.
+def without_repeats(documents: DataFrame, window: int = 20, joined: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, text, n_removed, n_words, *keep): every document without the words that repeat earlier text.
 
     Kept words keep the white space after them, or are joined by single spaces with
-    ``joined``.  Every document is returned; null and empty texts become empty, and a
+    ``joined``; the columns named in ``keep`` stay as they are.  Every document is returned; null and empty texts become empty, and a
     document that repeats earlier ones throughout becomes empty too.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", *keep)
     spans = repeated_spans(documents, window).select("doc_id", "spans")
-    return texts.join(spans.hint("merge"), "doc_id").mapInArrow(
-        _keep(joined), "doc_id long, text string, n_removed long, n_words long")
+    schema = StructType([*StructType.fromDDL("doc_id long, text string, n_removed long, n_words long").fields,
+                         *(documents.schema[name] for name in keep)])
+    return (texts.join(spans.hint("merge"), "doc_id").select("doc_id", "text", "spans", *keep)
+            .mapInArrow(_keep(joined), schema))

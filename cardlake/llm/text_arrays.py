@@ -126,6 +126,27 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def by_row(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position per distinct (row, value), the first one, and which positions share theirs with another."""
+    order = np.argsort(value ^ mix(row.astype(np.uint64) + _STEP), kind="stable")
+    same = (row[order][1:] == row[order][:-1]) & (value[order][1:] == value[order][:-1])
+    shared = np.zeros(len(row), bool)
+    shared[order[1:][same]] = True
+    shared[order[:-1][same]] = True
+    return np.sort(order[np.concatenate(([True], ~same))[: len(order)]]), shared
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in one of the intervals [start, end)."""
+    edge = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(edge[:size]) > 0
+
+
+def per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many flags are set between each pair of neighbouring offsets."""
+    return np.diff(np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))[offsets])
+
+
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Positions start, start + 1, ... of every run, one run after the other."""
     before = np.cumsum(counts) - counts
