@@ -24,7 +24,7 @@ from cardlake.operators.joins import lookup_join
 from cardlake.operators.latest import latest_per_key
 from cardlake.operators.rolling import trailing_window_aggregates
 from cardlake.plans.bronze import dump_at
-from cardlake.session import shared_dir
+from cardlake.plans.store import result_path
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
 # Columns whose staged values make up the row fingerprint of the decimal user staging.
@@ -143,7 +143,7 @@ def user_rolling_30d_spend(spark: SparkSession, source_dir: str, days: int = 30)
         F.col("amount").cast("decimal(18,2)").alias("_amt"))
     out = trailing_window_aggregates(
         txns, "client_id", "transaction_date", days,
-        {"spend_30d": F.sum("_amt"), "count_30d": F.count(F.lit(1))},
+        {"spend_30d": F.col("_amt"), "count_30d": F.lit(1)},
         keep=["transaction_id", "client_id", "transaction_date"], row_id="transaction_id")
     return out.select("transaction_id", "client_id", "transaction_date",
                       F.col("spend_30d").cast("double").alias("spend_30d"),
@@ -238,14 +238,14 @@ def quarantine_rules(txns: DataFrame, user_dumps: DataFrame, card_dumps: DataFra
 def quarantine_invalid_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered transaction rows that break a rule, one row per broken rule.
 
-    The findings are stored as their own table (``quarantine/invalid_transactions``
+    The findings are stored as their own table (a new one for each run,
     in the shared folder) and read back; the feed itself is left unchanged.
     """
     rules = quarantine_rules(
         read_source(spark, source_dir, "card_txns"), read_source(spark, source_dir, "user_dumps"),
         read_source(spark, source_dir, "card_dumps"), read_source(spark, source_dir, "mcc_ref"))
-    path = f"{shared_dir(spark)}/cardlake/quarantine/invalid_transactions"
-    rules.write.mode("overwrite").parquet(path)
+    path = result_path(spark, "invalid-transactions")
+    rules.write.parquet(path)
     return spark.read.parquet(path)
 
 

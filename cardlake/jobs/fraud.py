@@ -26,9 +26,10 @@ from cardlake.jobs.history_variants import dump_versions
 from cardlake.jobs.common import stored_distinct_transactions
 from cardlake.operators.feed import fraud_labels
 from cardlake.operators.joins import lookup_join
-from cardlake.session import shared_dir
+from cardlake.plans.store import derived_table, path_exists, warehouse_root
 from cardlake.sources.tables import read_source
 
+FITTING_ROWS = 1_000_000
 HOLDOUT_MODULUS = 5
 SEED = 42
 # Prior strength of the smoothed per-code fraud rate (pseudo-count of training rows).
@@ -93,47 +94,62 @@ def fraud_features(txns: DataFrame, user_dumps: DataFrame, card_dumps: DataFrame
     )
 
 
-def fraud_classifier_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fraud probability for every distinct transaction, from a model fitted without the hold-out.
+def _folder(spark: SparkSession, source_dir: str) -> str:
+    return f"{warehouse_root(spark, source_dir)}/fraud"
 
-    The fitted pipeline and its hold-out area under the ROC curve are stored
-    under the shared folder (``fraud_model`` and ``fraud_model_metrics``).
-    """
-    txns = stored_distinct_transactions(spark, source_dir)
+
+def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row about the stored model: hold-out area under the ROC curve, hold-out rows and frauds."""
+    return spark.read.parquet(f"{_folder(spark, source_dir)}/metrics")
+
+
+def _fit_and_score(spark: SparkSession, source_dir: str, fitting_rows: int) -> None:
+    """Fit the model and store it with its scores and metrics; the metrics are written last."""
     labels = fraud_labels(read_source(spark, source_dir, "fraud_flags")).select(
         F.col("transaction_id").alias("id"), F.col("is_fraud").cast("double").alias("label"))
-    feats = fraud_features(txns, read_source(spark, source_dir, "user_dumps"),
-                           read_source(spark, source_dir, "card_dumps"))
-    rows = feats.join(labels, "id", "left")
+    # Both point-in-time joins run once; fitting and scoring read the stored features.
+    rows = derived_table(spark, source_dir, "fraud_features", lambda: fraud_features(
+        stored_distinct_transactions(spark, source_dir), read_source(spark, source_dir, "user_dumps"),
+        read_source(spark, source_dir, "card_dumps")).join(labels, "id", "left"))
     holdout = (F.col("id") % HOLDOUT_MODULUS) == 0
     train = rows.where(F.col("label").isNotNull() & ~holdout)
     # Smoothed fraud rate per merchant category code, from training labels only.
-    prior = train.agg(F.avg("label").alias("p")).first()["p"] or 0.0
+    known = train.agg(F.avg("label").alias("p"), F.count(F.lit(1)).alias("n")).first()
+    prior = known["p"] or 0.0
     rates = train.groupBy("mcc").agg(
         ((F.sum("label") + F.lit(RATE_PRIOR * prior)) / (F.count(F.lit(1)) + F.lit(RATE_PRIOR))).alias("mcc_rate"))
     scored_in = lookup_join(rows, rates, "mcc").withColumn(
         "mcc_rate", F.coalesce("mcc_rate", F.lit(prior)))
     scored_in = scored_in.na.fill(-1.0, [c for c in NUMERIC_FEATURES if c != "mcc_rate"])
-    train = scored_in.where(F.col("label").isNotNull() & ~holdout)
+    share = int(1_000_000 * min(1.0, fitting_rows / max(1, known["n"])))
+    train = scored_in.where(F.col("label").isNotNull() & ~holdout
+                            & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share))
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
                         stepSize=0.1, subsamplingRate=0.8, seed=SEED)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
-    base = f"{shared_dir(spark)}/cardlake"
-    # Score every transaction once and store the scores; the hold-out metrics and the result
-    # are read from the stored table.
+    base = _folder(spark, source_dir)
+    model.write().overwrite().save(f"{base}/model")
     model.transform(scored_in).select(
         "id", "label", vector_to_array("probability")[1].alias("fraud_score"),
-    ).write.mode("overwrite").parquet(f"{base}/fraud_scores")
-    scored = spark.read.parquet(f"{base}/fraud_scores")
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
-                                              metricName="areaUnderROC")
-    test = scored.where(F.col("label").isNotNull() & holdout)
-    auc = evaluator.evaluate(test)
-    model.write().overwrite().save(f"{base}/fraud_model")
+    ).write.mode("overwrite").parquet(f"{base}/scores")
+    test = spark.read.parquet(f"{base}/scores").where(F.col("label").isNotNull() & holdout)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
+                                        metricName="areaUnderROC").evaluate(test)
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("f")).first()
     spark.createDataFrame([(float(auc), int(counts["n"]), int(counts["f"]))],
                           "holdout_auc double, holdout_rows bigint, holdout_fraud bigint") \
-        .write.mode("overwrite").parquet(f"{base}/fraud_model_metrics")
+        .write.mode("overwrite").parquet(f"{base}/metrics")
+
+
+def fraud_classifier_scores(spark: SparkSession, source_dir: str, fitting_rows: int = FITTING_ROWS) -> DataFrame:
+    """Fraud probability for every distinct transaction, from a model fitted without the hold-out.
+
+    The model is fitted once per state of the source folder, on at most about ``fitting_rows``
+    labelled rows; it, its scores and its metrics are stored and later calls read them.
+    """
+    if not path_exists(spark, f"{_folder(spark, source_dir)}/metrics/_SUCCESS"):
+        _fit_and_score(spark, source_dir, fitting_rows)
+    scored = spark.read.parquet(f"{_folder(spark, source_dir)}/scores")
     return scored.select(F.col("id").alias("transaction_id"), "fraud_score",
                          F.col("label").isNotNull().alias("labelled"))

@@ -152,11 +152,12 @@ def card_tier_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     versions = wh.table("card_snapshot").select(
         "card_id_sk", card_tier("credit_limit").alias("card_tier"))
-    fact = wh.table("fact_transactions").select("transaction_date", "amount", "is_online", "card_id_sk")
-    joined = fact.join(versions, "card_id_sk", "left")
-    return joined.groupBy(
-        F.year("transaction_date").alias("year"), "card_tier", "is_online",
-    ).agg(F.count(F.lit(1)).alias("txns"), exact_sum("amount").alias("spend"))
+    # Summed per version first: the many facts without a version are one row per year in the join.
+    per_version = wh.table("fact_transactions").groupBy(
+        F.year("transaction_date").alias("year"), "is_online", "card_id_sk",
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("decimal(18,2)")).alias("s"))
+    return per_version.join(versions, "card_id_sk", "left").groupBy("year", "card_tier", "is_online").agg(
+        F.sum("n").alias("txns"), F.sum("s").cast("double").alias("spend"))
 
 
 def user_version_spend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,21 +1,10 @@
-"""Join helpers: lookups against small reference tables with a checked size."""
+"""Join helpers: lookups against reference tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Broadcast a lookup side only below this many rows; above it Spark plans a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join to a lookup table, broadcasting it only when its row count is proven small.
-
-    The count is one cheap aggregate over the lookup side; a lookup that has
-    grown past ``max_rows`` falls back to Spark's own join choice.
-    """
-    n = lookup.count()
-    side = F.broadcast(lookup) if n <= max_rows else lookup
-    return facts.join(side, on, how)
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Left join to a lookup table; Spark broadcasts it while its size in bytes allows."""
+    return facts.join(lookup, on, how)

@@ -9,16 +9,16 @@ committed load folders, read with partition pruning on ``load``.
 
 A load commits by writing its entry in ``<root>/_loads/<job>``.  A rerun of a
 committed load is skipped; a load that stopped half way is redone from the
-last committed state, overwriting its own partial folders only.
+last committed state, overwriting its own partial folders only.  An entry can
+name the delivered files its load read: if those change, the loads from that one
+on run again, and a further delivery runs its own load alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import functools
-import hashlib
 import json
-import pathlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from cardlake.session import digest, shared_dir
 
 LOAD_COL = "load"
+# Raise by one when stored tables get other columns or another meaning; older ones are then left alone.
+LAYOUT_VERSION = 2
 
 
 class TableStore:
@@ -85,38 +87,47 @@ class TableStore:
         if not fs.exists(folder):
             return []
         io = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
-        out = []
-        for st in fs.listStatus(folder):
+        out: dict[int, dict] = {}
+        for st in sorted(fs.listStatus(folder), key=lambda st: st.getPath().getName()):
             name = st.getPath().getName()
             if name.startswith(f"{LOAD_COL}=") and name.endswith(".json"):
                 stream = fs.open(st.getPath())
                 try:
-                    out.append(json.loads(io.toString(stream, "UTF-8")))
+                    entry = json.loads(io.toString(stream, "UTF-8"))
                 finally:
                     stream.close()
-        return sorted(out, key=lambda r: r["load_no"])
+                out[entry["load_no"]] = entry  # the latest attempt comes last
+        return [out[k] for k in sorted(out)]
 
     def commit(self, job: str, load_no: int, load_ts: dt.datetime, **info) -> None:
         entry = json.dumps({"load_no": load_no, "load_ts": load_ts.isoformat(), **info})
-        final, fs = self._fs(f"{self.log_path(job)}/{LOAD_COL}={load_no:02d}.json")
-        tmp, _ = self._fs(f"{self.log_path(job)}/.{LOAD_COL}={load_no:02d}.json.tmp")
+        attempt = 0
+        while True:
+            name = f"{LOAD_COL}={load_no:02d}-{attempt:04d}.json"
+            final, fs = self._fs(f"{self.log_path(job)}/{name}")
+            if not fs.exists(final):
+                break
+            attempt += 1
+        tmp, _ = self._fs(f"{self.log_path(job)}/.{name}.tmp")
         stream = fs.create(tmp, True)
         try:
             stream.write(bytearray(entry.encode("utf-8")))
         finally:
             stream.close()
-        if fs.exists(final):
-            fs.delete(final, False)
-        fs.rename(tmp, final)
+        if not fs.rename(tmp, final):
+            raise OSError(f"load {load_no} of {job} could not be committed to {final}")
 
 
 StepFn = Callable[[TableStore, int, dt.datetime, dict], dict]
 
 
 def run_loads(store: TableStore, job: str, load_times: Sequence[dt.datetime], step: StepFn,
-              stop_after: int | None = None) -> list[dict]:
+              stop_after: int | None = None, inputs: Sequence[str] | None = None) -> list[dict]:
     """Run every pending load of ``job`` in order.
 
+    ``inputs`` describes what each load reads.  A committed load whose inputs, or those of a load
+    before it, are no longer the ones it read counts as pending.
+
     ``step(store, load_no, load_ts, previous_info)`` writes the tables of one
     load and returns the small facts to log (such as high-water marks); they
     are handed to the next load.  Committed loads are skipped, so a rerun
@@ -126,10 +137,13 @@ def run_loads(store: TableStore, job: str, load_times: Sequence[dt.datetime], st
     done = {r["load_no"]: r for r in store.committed(job)}
     previous: dict = {}
     for load_no, load_ts in enumerate(load_times, start=1):
-        if load_no in done:
+        read = digest(previous.get("read", ""), inputs[load_no - 1]) if inputs is not None else None
+        if load_no in done and done[load_no].get("read") == read:
             previous = done[load_no]
             continue
         info = step(store, load_no, load_ts, previous)
+        if read is not None:
+            info["read"] = read
         store.commit(job, load_no, load_ts, **info)
         previous = {"load_no": load_no, "load_ts": load_ts.isoformat(), **info}
         if stop_after is not None and load_no >= stop_after:
@@ -153,19 +167,19 @@ def source_signature(spark: SparkSession, source_dir: str) -> str:
     return digest(*sorted(parts))
 
 
-@functools.cache
-def code_signature() -> str:
-    """Digest of the library's own source, so tables built by other code are not reused."""
-    root = pathlib.Path(__file__).resolve().parents[1]
-    parts = []
-    for f in sorted(root.rglob("*.py")):
-        parts.append(f"{f.relative_to(root)}:{hashlib.sha1(f.read_bytes()).hexdigest()}")
-    return digest(*parts)
+def warehouse_root(spark: SparkSession, source_dir: str, name: str = "warehouse") -> str:
+    """Working root for tables built from one state of a source folder, in the shared folder."""
+    return f"{shared_dir(spark)}/cardlake/{name}-{digest(source_signature(spark, source_dir), str(LAYOUT_VERSION))}"
 
 
-def warehouse_root(spark: SparkSession, source_dir: str, name: str = "warehouse") -> str:
-    """Working root for the warehouse built from one source folder by this code, in the shared folder."""
-    return f"{shared_dir(spark)}/cardlake/{name}-{digest(source_signature(spark, source_dir), code_signature())}"
+def incremental_root(spark: SparkSession, source_dir: str) -> str:
+    """Working root that stays the same while deliveries are added to a source folder."""
+    return f"{shared_dir(spark)}/cardlake/incremental-{digest(source_dir, str(LAYOUT_VERSION))}"
+
+
+def result_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one written result, so that a later run leaves earlier results readable."""
+    return f"{shared_dir(spark)}/cardlake/results/{name}-{uuid.uuid4().hex}"
 
 
 def to_ts(value: str | dt.datetime) -> dt.datetime:
@@ -183,7 +197,7 @@ def derived_table(spark: SparkSession, source_dir: str, name: str, build: Callab
     marker exists; a write that stopped half way is redone, overwriting only this folder.
     """
     path = f"{warehouse_root(spark, source_dir)}/derived/{name}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         writer = build().write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -191,7 +205,7 @@ def derived_table(spark: SparkSession, source_dir: str, name: str, build: Callab
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -8,6 +8,7 @@ tables through ``Warehouse``.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze, gold, silver
-from cardlake.plans.store import LOAD_COL, TableStore, run_loads, to_ts, warehouse_root
+from cardlake.plans.store import (
+    LOAD_COL, TableStore, incremental_root, run_loads, source_signature, to_ts,
+)
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
 JOB = "warehouse"
@@ -136,12 +139,45 @@ def warehouse_step(spark: SparkSession, source_dir: str):
     return step
 
 
+# The feeds of the warehouse and the column that says when a row was delivered.
+FEEDS = {"card_txns": "landed_at", "user_dumps": "dump_ts", "card_dumps": "dump_ts", "mcc_ref": "dump_ts"}
+
+
+def delivered_files(spark: SparkSession, source_dir: str) -> dict[dt.datetime, str]:
+    """For each delivery time, a checksum of the files that hold its rows (name, size and time of change)."""
+    parts = []
+    for feed, ts_col in FEEDS.items():
+        rows = spark.read.parquet(f"{source_dir}/{feed}.parquet")
+        parts.append(rows.select(
+            F.date_format(F.col(ts_col).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("ts"),
+            F.xxhash64(F.lit(feed), "_metadata.file_path", "_metadata.file_size",
+                       "_metadata.file_modification_time").alias("file")).distinct())
+    files = functools.reduce(DataFrame.unionByName, parts)
+    sums = files.where("ts is not null").groupBy("ts").agg(F.sum(F.col("file").cast("decimal(38,0)")).alias("s"))
+    return {to_ts(r["ts"]): str(r["s"]) for r in sums.collect()}
+
+
 def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
-                  load_times: Sequence[dt.datetime] = DEFAULT_LOAD_TIMES,
+                  load_times: Sequence[dt.datetime] | None = None,
                   stop_after: int | None = None) -> Warehouse:
-    """Run every pending load of the warehouse built from ``source_dir``; return its tables."""
-    store = TableStore(spark, root or warehouse_root(spark, source_dir))
-    run_loads(store, JOB, load_times, warehouse_step(spark, source_dir), stop_after=stop_after)
+    """Run every pending load of the warehouse built from ``source_dir``; return its tables.
+
+    Without ``load_times`` the loads are the usual ones and one for each later delivery found in
+    the feeds.  While the folder listing is the one that the last load saw, nothing is read.
+    """
+    store = TableStore(spark, root or incremental_root(spark, source_dir))
+    listing = source_signature(spark, source_dir)
+    log = store.committed(JOB)
+    if load_times is None and log and log[-1].get("complete") == listing:
+        return Warehouse(store)
+    files = delivered_files(spark, source_dir)
+    times = list(load_times or [*DEFAULT_LOAD_TIMES, *sorted(t for t in files if t > DEFAULT_LOAD_TIMES[-1])])
+    load = warehouse_step(spark, source_dir)
+
+    def step(st: TableStore, k: int, ts: dt.datetime, prev: dict) -> dict:
+        return {**load(st, k, ts, prev), **({"complete": listing} if k == len(times) else {})}
+
+    run_loads(store, JOB, times, step, stop_after=stop_after, inputs=[files.get(t, "") for t in times])
     return Warehouse(store)
 
 

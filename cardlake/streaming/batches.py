@@ -9,6 +9,7 @@ Reads of "everything before batch N" use partition pruning on ``batch``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
@@ -39,7 +40,12 @@ class BatchTable:
     def _all(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
             return None
-        return self.spark.read.option("basePath", self.path).parquet(self.path)
+        try:
+            return self.spark.read.option("basePath", self.path).parquet(self.path)
+        except AnalysisException as e:  # partitioned batches without rows leave no file
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Rows written by batches with a smaller id (None when there are none)."""

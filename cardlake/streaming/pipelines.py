@@ -30,10 +30,13 @@ STREAM_FACT_COLUMNS = (
 )
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files arriving in ``folder``, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A stream over Parquet files arriving in ``folder``.
+
+    All files present form one micro-batch, so a delivery of many files that is complete
+    when the stream runs is seen whole.
+    """
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -138,6 +141,9 @@ def stream_daily_spend(spark: SparkSession, arrivals: str, out_path: str, checkp
 
     run_available(read_arrivals(spark, arrivals, source_schema("card_txns")), handle, checkpoint)
     parts = partials.read()
+    if parts is None:
+        parts = spark.createDataFrame(
+            [], "merchant_id long, day date, txns long, spend decimal(28,2), refunds long")
     return parts.groupBy("merchant_id", "day").agg(
         F.sum("txns").cast("bigint").alias("txns"),
         F.sum("spend").cast("double").alias("spend"),

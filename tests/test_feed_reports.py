@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cardlake.jobs import feed, fraud
 from cardlake.operators.feed import distinct_transactions
-from cardlake.session import shared_dir
 from cardlake.sources.tables import read_source
 
 
@@ -64,6 +63,6 @@ def test_fraud_scores_beat_chance_on_hold_out(spark, data_root):
     sf = os.path.join(data_root, "sf0.1")
     scores = fraud.fraud_classifier_scores(spark, sf)
     assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
-    metrics = spark.read.parquet(f"{shared_dir(spark)}/cardlake/fraud_model_metrics").first()
+    metrics = fraud.model_metrics(spark, sf).first()
     if metrics.holdout_fraud >= 100:
         assert metrics.holdout_auc >= 0.70, metrics
