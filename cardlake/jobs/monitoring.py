@@ -96,8 +96,7 @@ SELECT merchant_id, count(*) AS row_count, count(*) / (SELECT count(*) FROM card
 FROM card_txns GROUP BY merchant_id"""
 
 POINT_OF_PURCHASE_SQL = """WITH
-t AS (SELECT id, arg_max(date, landed_at) AS date, arg_max(card_id, landed_at) AS card_id,
-             arg_max(merchant_id, landed_at) AS merchant_id
+t AS (SELECT id, unnest(arg_max({'date': date, 'card_id': card_id, 'merchant_id': merchant_id}, landed_at))
       FROM card_txns WHERE date IS NOT NULL GROUP BY id),
 u AS (SELECT * FROM t WHERE card_id IS NOT NULL AND merchant_id IS NOT NULL),
 f AS (SELECT card_id, min(date) AS first_fraud FROM u
