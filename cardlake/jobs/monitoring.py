@@ -8,14 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlake.functions.expressions import money
 from cardlake.functions.rules import credit_rating
-from cardlake.jobs.common import stored_distinct_transactions
 from cardlake.jobs.fraud import fraud_classifier_scores
 from cardlake.jobs.warehouse import warehouse
 from cardlake.operators.feed import fraud_labels
+from cardlake.operators.latest import latest_per_key
+from cardlake.plans.store import derived_table
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
 
+def latest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dated transaction as it was delivered last, money parsed; stored once per state of the source."""
+    def build() -> DataFrame:
+        rows = read_source(spark, source_dir, "card_txns").where("date is not null").select(
+            "id", "date", "card_id", "merchant_id", money("amount").alias("amount"), "landed_at")
+        return latest_per_key(rows, "id", "landed_at")
+
+    return derived_table(spark, source_dir, "latest_transactions", build)
+
+
 def merchant_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and share of the delivered feed per merchant, the hottest ranked first."""
     counts = read_source(spark, source_dir, "card_txns").groupBy("merchant_id").agg(
@@ -47,7 +59,7 @@ def credit_rating_migration(spark: SparkSession, source_dir: str,
 
 def card_monthly_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each card's monthly net spend against the credit limit it had when the month began."""
-    spend = stored_distinct_transactions(spark, source_dir).where("card_id is not null").groupBy(
+    spend = latest_transactions(spark, source_dir).where("card_id is not null").groupBy(
         "card_id", F.trunc(F.to_date("date"), "month").alias("month")).agg(
         F.coalesce(F.sum(F.col("amount").cast("decimal(18,2)")), F.lit(0)).cast("double").alias("spend"))
     limits = warehouse(spark, source_dir).table("card_snapshot").select(
@@ -63,7 +75,7 @@ def card_monthly_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fraud_score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly mean of the stored model's fraud scores beside the rate of fraud labels."""
-    txns = stored_distinct_transactions(spark, source_dir).select(
+    txns = latest_transactions(spark, source_dir).select(
         F.col("id").alias("transaction_id"), F.trunc(F.to_date("date"), "month").alias("month"))
     labels = fraud_labels(read_source(spark, source_dir, "fraud_flags")).select("transaction_id", "is_fraud")
     rows = txns.join(fraud_classifier_scores(spark, source_dir), "transaction_id").join(labels, "transaction_id", "left")
@@ -75,7 +87,7 @@ def fraud_score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def common_point_of_purchase(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
     """Per merchant, how many cards paid there in the ``days`` days before their first fraud."""
-    txns = stored_distinct_transactions(spark, source_dir).where("card_id is not null and merchant_id is not null")
+    txns = latest_transactions(spark, source_dir).where("card_id is not null and merchant_id is not null")
     frauds = fraud_labels(read_source(spark, source_dir, "fraud_flags")).where("is_fraud").select(
         F.col("transaction_id").alias("id"))
     first = txns.join(frauds, "id", "left_semi").groupBy("card_id").agg(F.min("date").alias("first_fraud"))
