@@ -1,4 +1,4 @@
-"""Connected components of a graph held as a DataFrame of edges."""
+"""Working tables, joins with hot keys, and connected components of a graph held as a DataFrame of edges."""
 
 from __future__ import annotations
 
@@ -21,6 +21,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` with the columns of ``table``, matched on ``key``; rows without a match go.
+
+    ``table`` has one row per key and a column ``n``, the number of ``rows`` with that key.  Keys that hold
+    over a thousandth of all rows, fewer than a thousand, are broadcast, so their rows stay where they
+    are; all others are shuffled.  Both inputs are read more than once and should be stored ones.
+    """
+    limit = rows.count() / 1000
+    frequent = F.broadcast(table.where(F.col("n") > limit))
+    others = rows.join(frequent.select(*key), key, "left_anti").join(table.where(F.col("n") <= limit), key)
+    return rows.join(frequent, key).unionByName(others).drop("n")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node of ``edges`` (a long, b long); component is its smallest id.
 

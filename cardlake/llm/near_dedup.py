@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.components import connected_components, stored
+from cardlake.llm.components import connected_components, look_up, stored
 from cardlake.llm.text_arrays import LOWER_ASCII, Words, lists, slices, window_hashes
 
 SKETCH = 32
@@ -179,10 +179,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     sketches = stored(texts.mapInArrow(
         _sketches(shingle_words), "doc_id long, n_shingles long, h1 long, h2 long, sketch array<long>"), "sketches")
     key = ["h1", "h2", "n_shingles"]
-    first = sketches.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id"))
-    members = (sketches.join(first, key, "left")
-               .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"), "sketch"))
-    distinct = members.where("n_shingles > 0 and doc_id = first_id")
+    filled = sketches.where("n_shingles > 0")
+    copies = stored(filled.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "copies")
+    distinct = filled.join(copies.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
 
     families = stored(connected_components(_candidates(distinct)), "families")
     sizes = families.groupBy("component").agg(F.count("*").alias("members"))
@@ -193,6 +192,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = (sets.select("id", "shingles", F.explode("keys").alias("key")).groupBy("key")
              .applyInArrow(_links(percent), "a long, b long"))
     found = connected_components(links).withColumnRenamed("id", "first_id")
-    return (members.drop("sketch").join(found, "first_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
+    groups = stored(copies.join(found, "first_id", "left").select(
+        *key, "n", F.coalesce("component", "first_id").alias("component_id")), "groups")
+    columns = ["doc_id", "n_shingles", "component_id"]
+    empty = sketches.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    return (look_up(filled.drop("sketch"), groups, key).select(columns).unionByName(empty.select(columns))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -11,7 +11,7 @@ text is dealt to shards by content:
    Windows whose anchor occurs in one place only are unique and go no further.
 3. The other windows travel as segments (neighbours with one anchor) to the shard of
    their anchor.  Equal segments merge on the way, so a passage quoted by a third of
-   all documents arrives once.  Very frequent anchors are dealt window by window, so
+   all documents arrives once, and one that a document repeats is one row with many places.  Very frequent anchors are dealt window by window, so
    that their many different surroundings spread out too.
 4. Each shard indexes its segments and searches every window backwards in the index;
    a window that occurs earlier marks its words.
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.llm.components import stored
+from cardlake.llm.components import look_up, stored
 from cardlake.llm.fm_index import FmIndex
 from cardlake.llm.text_arrays import Words, by_row, lists, ragged, run_hashes, slices, window_hashes
 
@@ -81,7 +81,8 @@ def _profiles(window: int):
 def _segments(window: int):
     """The segments of each text whose anchors occur elsewhere too, in this text or another.
 
-    A segment equal to an earlier one of the same batch leaves its words out.
+    Equal segments of a text are one row with all their places in ``starts``.  A segment equal to an
+    earlier one of the same batch leaves its words out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -108,16 +109,22 @@ def _segments(window: int):
                 length = count + window - 1
                 digest = run_hashes(words.hashes, start, length)
                 key = np.where(single, digest, anchor)
+                order = np.lexsort((start, digest, row))
+                start, row, digest = start[order], row[order], digest[order]
+                fresh = np.flatnonzero(np.concatenate((
+                    [True], (row[1:] != row[:-1]) | (digest[1:] != digest[:-1])))[: len(order)])
+                places = lists(start - words.first[row], np.diff(np.append(fresh, len(order))), pa.int32())
+                start, row, digest = start[fresh], row[fresh], digest[fresh]
+                length, key = length[order[fresh]], key[order[fresh]]
                 first = np.zeros(len(digest), bool)
                 first[np.unique(digest, return_index=True)[1]] = True
                 text = words.hashes[ragged(start[first], length[first])].view(np.int64)
-                sizes = np.where(first, length, 0)
-                offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+                offsets = np.concatenate(([0], np.cumsum(np.where(first, length, 0)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row]), pa.array(start - words.first[row], pa.int32()), pa.array(count, pa.int32()),
+                    [pa.array(ids[row]), places, pa.array(length, pa.int32()),
                      pa.array(key.view(np.int64)), pa.array(digest.view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(text), mask=pa.array(~first))],
-                    ["doc_id", "start", "windows", "key", "digest", "words"])
+                    ["doc_id", "starts", "length", "key", "digest", "words"])
     return run
 
 
@@ -129,7 +136,10 @@ def _spans(hit: np.ndarray, window: int) -> list[dict]:
 
 
 def _search(window: int):
-    """Index the segments of one shard and mark the windows that also start earlier in it."""
+    """Index the segments of one shard and mark the windows that also start earlier in it.
+
+    Returns the segments with a marked window or a second place.
+    """
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         column = table.column("words").combine_chunks()
@@ -142,12 +152,12 @@ def _search(window: int):
         starts = ragged(first, windows)
         earlier = FmIndex(text, len(vocabulary) + 1, window).first_occurrence(starts, window) < starts
         ends = np.cumsum(windows)
-        some = np.flatnonzero(np.add.reduceat(earlier, ends - windows)) if len(ends) else []
+        marked = np.add.reduceat(earlier, ends - windows, dtype=np.int64) > 0
+        some = np.flatnonzero(marked | (table.column("places").to_numpy() > 1))
         found = [_spans(earlier[ends[i] - windows[i]: ends[i]], window) for i in some]
         kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
-        return pa.table({"key": table.column("key").take(pa.array(some, pa.int64())),
-                         "digest": table.column("digest").take(pa.array(some, pa.int64())),
-                         "spans": pa.array(found, kind)})
+        return (table.select(["key", "digest", "n", "doc_id", "start"]).take(pa.array(some, pa.int64()))
+                .append_column("spans", pa.array(found, kind)))
     return run
 
 
@@ -175,23 +185,27 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     repeated = repeated.join(recurring, "doc_id", "full").select("doc_id", F.coalesce(
         "repeated", F.array().cast("array<struct<anchor:long,frequent:boolean>>")).alias("repeated"))
     segments = stored(texts.join(repeated.hint("merge"), "doc_id").mapInArrow(
-        _segments(window), "doc_id long, start int, windows int, key long, digest long, words array<long>"),
+        _segments(window), "doc_id long, starts array<int>, length int, key long, digest long, words array<long>"),
         "segments")
 
     contents = segments.groupBy("key", "digest").agg(
-        F.min(F.struct("doc_id", "start")).alias("origin"), F.first("words", ignorenulls=True).alias("words"))
+        F.min(F.struct("doc_id", F.col("starts")[0].alias("start"))).alias("origin"), F.count("*").alias("n"),
+        F.sum(F.size("starts")).alias("places"), F.first("words", ignorenulls=True).alias("words"))
     total = segments.agg(F.sum(F.size("words"))).first()[0] or 0
     shards = max(1, -(-total // SHARD_WORDS))
-    searched = (contents.select("key", "digest", "origin.*", "words", F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
-                .groupBy("shard").applyInArrow(
-                    _search(window), "key long, digest long, spans array<struct<a:int,b:int>>"))
-    origins = segments.groupBy("key", "digest").agg(F.min(F.struct("doc_id", "start")).alias("origin"))
-    everything = F.array(F.struct(F.lit(0).alias("a"), (F.col("windows") + F.lit(window - 1)).alias("b")))
-    marks = (segments.drop("words").join(origins, ["key", "digest"]).join(searched, ["key", "digest"], "left")
-             .withColumn("spans", F.when(F.struct("doc_id", "start") == F.col("origin"), F.col("spans"))
-                         .otherwise(everything)).where("spans is not null")
-             .select("doc_id", F.transform("spans", lambda s: F.struct(
-                 (s["a"] + F.col("start")).alias("a"), (s["b"] + F.col("start")).alias("b"))).alias("spans"))
+    searched = stored(
+        contents.select("key", "digest", "n", "places", "origin.*", "words",
+                        F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
+        .groupBy("shard").applyInArrow(
+            _search(window), "key long, digest long, n long, doc_id long, start int, spans array<struct<a:int,b:int>>"),
+        "searched").withColumnsRenamed({"doc_id": "first_id", "start": "first_start"})
+    # The first place of a segment keeps what is new in it; all others repeat it throughout.
+    everything = F.array(F.struct(F.lit(0).alias("a"), F.col("length").alias("b")))
+    marks = (look_up(segments.drop("words"), searched, ["key", "digest"])
+             .select("doc_id", F.flatten(F.transform("starts", lambda start: F.transform(
+                 F.when((F.col("doc_id") == F.col("first_id")) & (start == F.col("first_start")), F.col("spans"))
+                 .otherwise(everything),
+                 lambda s: F.struct((s["a"] + start).alias("a"), (s["b"] + start).alias("b"))))).alias("spans"))
              .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     whole = F.array(F.struct(F.lit(0).alias("a"), F.col("n_words").cast("int").alias("b")))
     none = F.array().cast("array<struct<a:int,b:int>>")
