@@ -28,7 +28,7 @@ from cardlake.session import digest, shared_dir
 
 LOAD_COL = "load"
 # Raise by one when stored tables get other columns or another meaning; older ones are then left alone.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 class TableStore:

@@ -28,6 +28,10 @@ TABLE_ORDER = (
     "silver_transactions", "user_history", "dim_users", "dim_cards", "fact_transactions",
 )
 INCREMENT_TABLES = frozenset({"bronze_transactions", "silver_transactions", "fact_transactions"})
+# Tables with one row per transaction: a later load's row replaces the one stored before.
+UPSERTED_TABLES = frozenset({"silver_transactions", "fact_transactions"})
+# The ids of each load that were stored before it; loads without such an id write nothing here.
+REPLACED = "replaced_transactions"
 
 
 def max_ts_text(df: DataFrame, col: str) -> str | None:
@@ -56,24 +60,42 @@ class Warehouse:
     def table(self, name: str, load_no: int | None = None) -> DataFrame:
         k = self.last if load_no is None else load_no
         if name in INCREMENT_TABLES:
-            return self.store.read_increments(name, k)
+            return self._rows(name, k).drop(LOAD_COL)
         return self.store.read_snapshot(name, k)
 
+    def _rows(self, name: str, load_no: int) -> DataFrame:
+        """Rows of an increment table with the load that wrote them, less those that a later load replaced."""
+        rows = self.store.read_increments(name, load_no, keep_load=True)
+        if name not in UPSERTED_TABLES or not any(e.get("replaced") for e in self.log[:load_no]):
+            return rows
+        newest = (self.store.read_increments(REPLACED, load_no, keep_load=True)
+                  .groupBy("transaction_id").agg(F.max(LOAD_COL).alias("_newest")))
+        return (rows.join(newest, "transaction_id", "left")
+                .where(F.col("_newest").isNull() | (F.col(LOAD_COL) >= F.col("_newest"))).select(rows.columns))
+
+    def facts_with_load_time(self) -> DataFrame:
+        """The fact with ``loaded_at``, the time of the load that last wrote each row."""
+        times = self.store.spark.createDataFrame(
+            [(e["load_no"], to_ts(e["load_ts"])) for e in self.log], f"{LOAD_COL} int, loaded_at timestamp")
+        return self._rows("fact_transactions", self.last).join(F.broadcast(times), LOAD_COL).drop(LOAD_COL)
+
     def row_counts(self) -> DataFrame:
         """Rows each table holds right after each committed load.
 
         One grouped count over the load folders of each table (Parquet row counts come from
-        file metadata); increment tables add up the rows of every load so far.
+        file metadata); increment tables add up the rows of every load so far, less the replaced ones.
         """
         spark = self.store.spark
         loads = spark.createDataFrame(
-            [(e["load_no"], to_ts(e["load_ts"])) for e in self.log], "load int, load_ts timestamp")
+            [(e["load_no"], to_ts(e["load_ts"]), e.get("replaced", 0)) for e in self.log],
+            "load int, load_ts timestamp, replaced long")
         parts = []
         for t in TABLE_ORDER:
             per_load = (self.store.read_increments(t, self.last, keep_load=True)
                         .groupBy(F.col(LOAD_COL).cast("int").alias("load")).count())
             counted = loads.join(per_load, "load", "left").select(
-                "load", "load_ts", F.coalesce("count", F.lit(0)).alias("n"))
+                "load", "load_ts", (F.coalesce("count", F.lit(0))
+                                    - (F.col("replaced") if t in UPSERTED_TABLES else F.lit(0))).alias("n"))
             if t in INCREMENT_TABLES:
                 running = Window.orderBy("load").rowsBetween(Window.unboundedPreceding, Window.currentRow)
                 counted = counted.withColumn("n", F.sum("n").over(running))
@@ -122,6 +144,13 @@ def warehouse_step(spark: SparkSession, source_dir: str):
         card_hist = snapshot("card_snapshot", silver.card_history(previous("card_snapshot"), cards, ts))
         silver_rows = increment("silver_transactions", silver.enrich_transactions(appended, mcc, ts))
         stamped = store.read_snapshot("bronze_users", k).where(F.col("bronze_updated_at") == F.lit(ts))
+        replaced = 0
+        if k > 1:
+            stored = store.read_increments("silver_transactions", k - 1).select("transaction_id").distinct()
+            again = silver_rows.select("transaction_id").join(stored, "transaction_id", "left_semi")
+            replaced = again.count()
+            if replaced:
+                store.write_load(again, REPLACED, k)
         user_hist = snapshot("user_history", silver.user_history(previous("user_history"), stamped, ts))
 
         # gold
@@ -134,7 +163,7 @@ def warehouse_step(spark: SparkSession, source_dir: str):
         fact = increment("fact_transactions", gold.fact_transactions(
             silver_rows, user_hist, card_hist, mark=to_ts(fact_mark) if fact_mark else None, deduplicate=False))
         new_fact_mark = later(fact_mark, max_ts_text(fact, "transaction_date"))
-        return {"txn_mark": new_txn_mark, "fact_mark": new_fact_mark}
+        return {"txn_mark": new_txn_mark, "fact_mark": new_fact_mark, "replaced": replaced}
 
     return step
 
