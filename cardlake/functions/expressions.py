@@ -103,11 +103,6 @@ def yes_no(c: ColumnLike) -> Column:
     return F.when(t == "yes", F.lit(True)).when(t == "no", F.lit(False))
 
 
-def audit_stamp(df: DataFrame, name: str, run_ts) -> DataFrame:
-    """One processing timestamp for every row of a load."""
-    return df.withColumn(name, F.lit(run_ts).cast("timestamp"))
-
-
 def require_not_null(c: ColumnLike, message: str) -> Column:
     """The column itself, failing the job at run time if a value is NULL."""
     col = _col(c)

@@ -18,13 +18,6 @@ def _keys(key: Keys) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def high_water_mark(df: DataFrame | None, col: str):
-    """Global maximum of ``col`` (one-row aggregate); None for a missing or empty target."""
-    if df is None:
-        return None
-    return df.agg(F.max(col).alias("m")).first()["m"]
-
-
 def after_high_water(src: DataFrame, col: str, mark) -> DataFrame:
     """Rows strictly above the mark; NULL values never pass.  No mark lets every dated row in."""
     c = F.col(col)
@@ -78,11 +71,6 @@ def new_keys(src: DataFrame, target: DataFrame | None, key: Keys, target_key: Ke
     return src.join(stored, ks, "left_anti")
 
 
-def append_rows(target: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Append without deduplication."""
-    return delta if target is None else target.unionByName(delta)
-
-
 def merge_upsert(target: DataFrame | None, delta: DataFrame, key: Keys) -> DataFrame:
     """Replace matched rows whole and insert the rest; nothing is deleted.
 
@@ -94,14 +82,6 @@ def merge_upsert(target: DataFrame | None, delta: DataFrame, key: Keys) -> DataF
     return target.join(delta.select(*ks), ks, "left_anti").unionByName(delta)
 
 
-def replace_by_key(target: DataFrame | None, delta: DataFrame, key: Keys) -> DataFrame:
-    """Delete every stored row of the delta's keys, then insert all delta rows (several per key allowed)."""
-    ks = _keys(key)
-    if target is None:
-        return delta
-    return target.join(delta.select(*ks).distinct(), ks, "left_anti").unionByName(delta)
-
-
 def dedupe_keys(df: DataFrame, key: Keys) -> DataFrame:
     """One row per key; for feeds whose rows equal in the key are copies."""
     return df.dropDuplicates(_keys(key))

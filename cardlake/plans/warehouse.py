@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlake.operators.incremental import since_last_load
 from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze, gold, silver
 from cardlake.plans.store import (
@@ -143,7 +144,7 @@ def warehouse_step(spark: SparkSession, source_dir: str):
         # card snapshot, then silver
         card_hist = snapshot("card_snapshot", silver.card_history(previous("card_snapshot"), cards, ts))
         silver_rows = increment("silver_transactions", silver.enrich_transactions(appended, mcc, ts))
-        stamped = store.read_snapshot("bronze_users", k).where(F.col("bronze_updated_at") == F.lit(ts))
+        stamped = since_last_load(store.read_snapshot("bronze_users", k), "bronze_updated_at", ts)
         replaced = 0
         if k > 1:
             stored = store.read_increments("silver_transactions", k - 1).select("transaction_id").distinct()

@@ -67,14 +67,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a target; returns the folder used."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base + "/rdd")
-    return base
-
-
 def digest(*parts: str) -> str:
     """Short stable digest used to name working folders."""
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]

@@ -64,7 +64,3 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(source_schema(name)).parquet(source_path(source_dir, name))
-
-
-def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, source_dir, n) for n in names]
