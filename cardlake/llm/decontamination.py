@@ -2,12 +2,14 @@
 
 Texts are reduced to templates: numbers, names and units become typed placeholders.  Windows
 of template words are hashed and joined between documents and benchmark items.  Where enough
-of an item lines up with a document, the values behind the placeholders are compared: a
-re-parameterised question replaces each value by one other value throughout, a chance match does not.
+of an item lines up with a stretch of a document, words put in or left out on the way included, the
+values behind the placeholders are compared: a re-parameterised question replaces each value by one
+other value throughout, a chance match does not.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.text_arrays import (
-    GAP, LOWER_ASCII, lists, per_row, ragged, slices, span_hashes, text_buffer, window_hashes, word_spans,
+    LOWER_ASCII, lists, per_row, ragged, run_hashes, slices, span_hashes, text_buffer, window_hashes, word_spans,
 )
 
 WINDOW = 8
@@ -41,17 +43,18 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(span_hashes(raw, *word_spans(raw, offsets)))
 
 
-def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word and value of every word, and the first word of each row.
+def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words with their values, the first one of each row, and the word each begins at (and the end).
 
     Punctuation around a word does not count, nor does the case of A-Z.  A word with a digit and no more than two
     letters is a number; a listed unit right after a number is a unit; a word with one leading
-    capital inside a sentence is a name.
+    capital inside a sentence is a name.  Names in a row ('Mary Ann') are one template word, and so are the
+    parts of a number ('5 000').
     """
     raw, offsets = text_buffer(column)
     starts, ends = word_spans(raw, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(1, np.int64)
     spot = np.arange(len(raw))
     inner = _WORD_BYTE[raw]
     last = np.maximum.accumulate(np.where(inner, spot, -1))[ends - 1]
@@ -78,11 +81,20 @@ def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     unit[0] = False
     name = (uppers == 1) & (raw[a] >= 65) & (raw[a] <= 90) & ~opens & (b - a > 1)
     template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, values)))
-    return template, values, rows
+    follows = np.zeros(len(a), bool)
+    follows[1:] = (b[:-1] == ends[full][:-1]) & (a[1:] == starts[full][1:])
+    follows[rows[rows < len(a)]] = False
+    whole = digits == b - a
+    follows[1:] &= (name[1:] & name[:-1]) | (whole & (digits == 3))[1:] & (whole & (digits <= 3))[:-1]
+    begin = np.flatnonzero(~follows)
+    edge = np.append(begin, len(a))
+    size = np.diff(edge)
+    values = np.where(size == 1, values[begin], run_hashes(values, begin, size))
+    return template[begin], values, np.searchsorted(begin, rows), edge
 
 
 def _windows(known: np.ndarray | None):
-    """Template windows with their position and the values behind their placeholders.
+    """Template windows with their position, the words they span and the values behind their placeholders.
 
     Windows in which most words are placeholders say too little and are left out.  ``known`` limits
     the output to windows that a benchmark item has.
@@ -90,7 +102,7 @@ def _windows(known: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
-                template, values, first = template_words(batch.column(1))
+                template, values, first, word = template_words(batch.column(1))
                 found = window_hashes(template, WINDOW)
                 row = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(found)]
                 start = np.arange(len(found))
@@ -106,11 +118,64 @@ def _windows(known: np.ndarray | None):
                 inside = ragged(start, np.full(len(start), WINDOW))
                 mask = slot[inside]
                 counts = mask.reshape(-1, WINDOW).sum(axis=1)
+                before = word[first[row[use]]]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row[use])), pa.array(found[use].view(np.int64)),
-                     pa.array(start - first[row[use]], pa.int32()),
+                     pa.array(start - first[row[use]], pa.int32()), pa.array(word[start] - before, pa.int32()),
+                     pa.array(word[start + WINDOW] - before, pa.int32()),
                      lists(values[inside[mask]].view(np.int64), counts, pa.int64())],
-                    ["id", "window", "place", "slots"])
+                    ["id", "window", "place", "begin", "end", "slots"])
+    return run
+
+
+def _one_to_one(pairs: set[tuple[int, int]]) -> bool:
+    return len({b for b, _ in pairs}) == len({d for _, d in pairs}) == len(pairs)
+
+
+def _best_stretch(hits: list[dict], windows: int, words: int, coverage: float) -> tuple | None:
+    """(first word, words, coverage, changed values) of the stretch that holds most of an item, the first of equals.
+
+    Each word put in or left out shifts what follows, so hits count together while their shifts differ by up to
+    a quarter of the item's ``words``; two copies in a row are further apart.  Each window counts once, at the shift
+    that most windows share.
+    """
+    lined: dict[int, list[dict]] = {}
+    for h in hits:
+        lined.setdefault(h["place"] - h["item_place"], []).append(h)
+    shifts, best = sorted(lined), None
+    for middle in shifts:
+        near = shifts[bisect_left(shifts, middle - words // 4): bisect_right(shifts, middle + words // 4)]
+        if sum(len(lined[s]) for s in near) < coverage * windows:
+            continue
+        taken, used = {}, set()
+        for s in sorted(near, key=lambda s: (-len(lined[s]), abs(s - middle), s)):
+            for h in lined[s]:
+                if h["item_place"] not in taken and h["place"] not in used:
+                    taken[h["item_place"]] = h
+                    used.add(h["place"])
+        pairs = {p for h in taken.values() for p in zip(h["item_slots"], h["slots"])}
+        share = len(taken) / windows
+        if share >= coverage and _one_to_one(pairs):
+            first = min(h["begin"] for h in taken.values())
+            found = (first, max(h["end"] for h in taken.values()) - first, share, sum(b != d for b, d in pairs))
+            if best is None or (share, -first) > (best[2], -best[0]):
+                best = found
+    return best
+
+
+def _stretches(coverage: float):
+    """The best stretch of every (document, item) that has one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for r in batch.to_pylist():
+                best = _best_stretch(r["hits"], r["item_windows"], r["item_words"], coverage)
+                if best is not None:
+                    found.append((r["doc_id"], r["item_id"], *best))
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.int32())
+            columns = zip(*found) if found else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             ["doc_id", "item_id", "first_word", "n_words", "coverage", "changed_slots"])
     return run
 
 
@@ -119,15 +184,16 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
 
     ``documents`` needs ``doc_id`` (long) and ``text``, ``benchmark`` ``item_id`` (long) and ``text``; other columns are
     ignored.  An item is found where at least ``coverage`` of its template windows line up in one stretch of
-    a document and its placeholders map one to one.  ``first_word`` and ``n_words`` give the stretch (in
-    words with a letter or digit), ``changed_slots`` counts replaced values.  Null and empty texts and items
-    of fewer than ``WINDOW`` words match nothing; clean documents have no row.
+    a document, give or take some words, and its placeholders map one to one.  ``first_word`` and ``n_words`` give
+    the stretch (in words with a letter or digit), ``changed_slots`` counts replaced values.  Null and empty texts and
+    items of fewer than ``WINDOW`` words match nothing; clean documents have no row.
     """
-    schema = "id long, window long, place int, slots array<long>"
+    schema = "id long, window long, place int, begin int, end int, slots array<long>"
     items = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_windows(None), schema)
     items = items.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"),
                          F.col("slots").alias("item_slots"))
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    sizes = items.groupBy("item_id").agg(
+        F.count("*").cast("int").alias("item_windows"), (F.max("item_place") + WINDOW).alias("item_words"))
     # A benchmark of bounded size also filters windows before they leave their task; a larger one only joins.
     small = items.count() <= MAX_FILTER
     known = None
@@ -135,17 +201,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
         known = np.sort(items.select("window").distinct().toPandas()["window"].to_numpy(np.int64).view(np.uint64))
     windows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(known), schema)
     hits = windows.join(F.broadcast(items) if small else items, "window").withColumnRenamed("id", "doc_id")
-    pairs = F.arrays_zip(F.col("item_slots").alias("b"), F.col("slots").alias("d"))
-    lined = (hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-             .agg(F.count("*").alias("n"), F.min("place").alias("first_word"), F.max("place").alias("last"),
-                  F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    consistent = (distinct("b") == F.size("pairs")) & (distinct("d") == F.size("pairs"))
-    found = (lined.join(F.broadcast(sizes) if small else sizes, "item_id")
-             .withColumn("coverage", F.col("n") / F.col("item_windows"))
-             .where((F.col("coverage") >= coverage) & consistent)
-             .withColumn("changed_slots", F.size(F.filter("pairs", lambda p: p["b"] != p["d"])))
-             .withColumn("n_words", F.col("last") - F.col("first_word") + WINDOW))
-    best = F.max_by(F.struct("first_word", "n_words", "coverage", "changed_slots"),
-                    F.struct("coverage", -F.col("first_word")))
-    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    grouped = (hits.groupBy("doc_id", "item_id")
+               .agg(F.collect_list(F.struct("place", "item_place", "begin", "end", "item_slots", "slots")).alias("hits"))
+               .join(F.broadcast(sizes) if small else sizes, "item_id")
+               .where(F.size(F.array_distinct("hits.item_place")) >= coverage * F.col("item_windows")))
+    return grouped.select("doc_id", "item_id", "item_windows", "item_words", "hits").mapInArrow(
+        _stretches(coverage), "doc_id long, item_id long, first_word int, n_words int, coverage double, changed_slots int")

@@ -139,6 +139,20 @@ def test_changed_numbers_and_names_are_caught(spark):
     assert got == {(1, 7): 0, (2, 7): 4}
 
 
+def test_longer_names_and_numbers_do_not_hide_a_question(spark):
+    question = ("On the first day of the spring market Ann sold 5 baskets of ripe cherries to her oldest neighbour "
+                "while the baker carried 9 trays of warm bread past the old town hall and counted all his coins twice")
+    spaced = question.replace("Ann", "Mary Ann").replace("5", "5 000").replace("9", "12 500")
+    padded = question.replace("ripe", "ripe and sweet").replace("bread", "fresh bread")
+    twice = question + ". " + question.replace("5", "6").replace("Ann", "Eve")
+    docs = frame(spark, [(1, "Read this. " + spaced), (2, padded), (3, "One more. " + twice), (4, question[:70])])
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    got = {r["doc_id"]: r for r in contaminated_documents(docs, items).collect()}
+    size = len(question.split())
+    assert {i: (r["first_word"], r["n_words"], r["changed_slots"]) for i, r in got.items()} == {
+        1: (2, size + 3, 3), 2: (0, size + 3, 0), 3: (2, size, 0)}
+
+
 def test_licences_come_from_headers_and_nearest_folder(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/y.txt", "more text"),
