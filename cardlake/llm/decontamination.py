@@ -4,12 +4,13 @@ Texts are reduced to templates: numbers, names and units become typed placeholde
 of template words are hashed and joined between documents and benchmark items.  Where enough
 of an item lines up with a stretch of a document, words put in or left out on the way included, the
 values behind the placeholders are compared: a re-parameterised question replaces each value by one
-other value throughout, a chance match does not.
+other value throughout, a chance match does not.  Long shared wording is no chance match, whatever the values.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ from cardlake.llm.text_arrays import (
 )
 
 WINDOW = 8
+# So many shared words besides the placeholders show a copy even where values do not map one to one.
+SURE_WORDS = 20
+SURE_COVERAGE = 0.8
 MAX_FILTER = 4_000_000
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs hz khz mhz ghz w kw kwh v a j kj cal kcal "
@@ -123,13 +127,27 @@ def _windows(known: np.ndarray | None):
                     [batch.column(0).take(pa.array(row[use])), pa.array(found[use].view(np.int64)),
                      pa.array(start - first[row[use]], pa.int32()), pa.array(word[start] - before, pa.int32()),
                      pa.array(word[start + WINDOW] - before, pa.int32()),
+                     lists(np.tile(np.arange(WINDOW), len(start))[mask], counts, pa.int32()),
                      lists(values[inside[mask]].view(np.int64), counts, pa.int64())],
-                    ["id", "window", "place", "begin", "end", "slots"])
+                    ["id", "window", "place", "begin", "end", "slot_places", "slots"])
     return run
 
 
-def _one_to_one(pairs: set[tuple[int, int]]) -> bool:
-    return len({b for b, _ in pairs}) == len({d for _, d in pairs}) == len(pairs)
+def _same_question(values: dict[int, tuple[int, int]], n_words: int, share: float) -> bool:
+    """Whether the values at an item's placeholders, and its ``n_words`` matched words, speak for a copy.
+
+    Values that map one to one do.  Otherwise long wording does, alone if most of the item is there and
+    with a consistent majority of the placeholders if less is.
+    """
+    pairs = Counter(values.values())
+    if len({b for b, _ in pairs}) == len({d for _, d in pairs}) == len(pairs):
+        return True
+    if n_words - len(values) < SURE_WORDS:
+        return False
+    ranked = pairs.most_common()
+    to, back = dict((p for p, _ in reversed(ranked))), {d: b for (b, d), _ in reversed(ranked)}
+    agree = sum(n for (b, d), n in ranked if to[b] == d and back[d] == b)
+    return share >= SURE_COVERAGE or 2 * agree > len(values)
 
 
 def _best_stretch(hits: list[dict], windows: int, words: int, coverage: float) -> tuple | None:
@@ -143,8 +161,8 @@ def _best_stretch(hits: list[dict], windows: int, words: int, coverage: float) -
     for h in hits:
         lined.setdefault(h["place"] - h["item_place"], []).append(h)
     shifts, best = sorted(lined), None
-    for middle in shifts:
-        near = shifts[bisect_left(shifts, middle - words // 4): bisect_right(shifts, middle + words // 4)]
+    for middle, reach in ((s, r) for s in shifts for r in (0, words // 4)):
+        near = shifts[bisect_left(shifts, middle - reach): bisect_right(shifts, middle + reach)]
         if sum(len(lined[s]) for s in near) < coverage * windows:
             continue
         taken, used = {}, set()
@@ -153,11 +171,14 @@ def _best_stretch(hits: list[dict], windows: int, words: int, coverage: float) -
                 if h["item_place"] not in taken and h["place"] not in used:
                     taken[h["item_place"]] = h
                     used.add(h["place"])
-        pairs = {p for h in taken.values() for p in zip(h["item_slots"], h["slots"])}
+        values = {place + at: (b, d) for place, h in taken.items()
+                  for at, b, d in zip(h["slot_places"], h["item_slots"], h["slots"])}
+        n_words = len({place + k for place in taken for k in range(WINDOW)})
         share = len(taken) / windows
-        if share >= coverage and _one_to_one(pairs):
+        if share >= coverage and _same_question(values, n_words, share):
             first = min(h["begin"] for h in taken.values())
-            found = (first, max(h["end"] for h in taken.values()) - first, share, sum(b != d for b, d in pairs))
+            found = (first, max(h["end"] for h in taken.values()) - first, share,
+                     sum(b != d for b, d in set(values.values())))
             if best is None or (share, -first) > (best[2], -best[0]):
                 best = found
     return best
@@ -184,11 +205,12 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
 
     ``documents`` needs ``doc_id`` (long) and ``text``, ``benchmark`` ``item_id`` (long) and ``text``; other columns are
     ignored.  An item is found where at least ``coverage`` of its template windows line up in one stretch of
-    a document, give or take some words, and its placeholders map one to one.  ``first_word`` and ``n_words`` give
-    the stretch (in words with a letter or digit), ``changed_slots`` counts replaced values.  Null and empty texts and
-    items of fewer than ``WINDOW`` words match nothing; clean documents have no row.
+    a document, give or take some words, and its placeholders map one to one or at least ``SURE_WORDS`` other words
+    are shared.  ``first_word`` and ``n_words`` give the stretch (in words with a letter or digit), ``changed_slots``
+    counts replaced values.  Null and empty texts and items of fewer than ``WINDOW`` words match nothing; clean
+    documents have no row.
     """
-    schema = "id long, window long, place int, begin int, end int, slots array<long>"
+    schema = "id long, window long, place int, begin int, end int, slot_places array<int>, slots array<long>"
     items = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_windows(None), schema)
     items = items.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"),
                          F.col("slots").alias("item_slots"))
@@ -202,7 +224,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     windows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(known), schema)
     hits = windows.join(F.broadcast(items) if small else items, "window").withColumnRenamed("id", "doc_id")
     grouped = (hits.groupBy("doc_id", "item_id")
-               .agg(F.collect_list(F.struct("place", "item_place", "begin", "end", "item_slots", "slots")).alias("hits"))
+               .agg(F.collect_list(F.struct("place", "item_place", "begin", "end", "slot_places", "item_slots", "slots")).alias("hits"))
                .join(F.broadcast(sizes) if small else sizes, "item_id")
                .where(F.size(F.array_distinct("hits.item_place")) >= coverage * F.col("item_windows")))
     return grouped.select("doc_id", "item_id", "item_windows", "item_words", "hits").mapInArrow(

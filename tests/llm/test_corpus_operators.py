@@ -153,6 +153,15 @@ def test_longer_names_and_numbers_do_not_hide_a_question(spark):
         1: (2, size + 3, 3), 2: (0, size + 3, 0), 3: (2, size, 0)}
 
 
+def test_long_wording_counts_without_consistent_values(spark):
+    question = ("Each of the 5 boxes in the cellar holds 5 pens and a small bottle of blue ink, so how many pens does "
+                "the clerk find when 8 of the boxes are opened before lunch?")
+    split, merged = question.replace("5", "3", 1).replace("5", "4"), question.replace("5", "6").replace("8", "6")
+    docs = frame(spark, [(1, split), (2, merged), (3, "The clerk opened 8 of the boxes before lunch.")])
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert {r["doc_id"] for r in contaminated_documents(docs, items).collect()} == {1, 2}
+
+
 def test_licences_come_from_headers_and_nearest_folder(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/y.txt", "more text"),
