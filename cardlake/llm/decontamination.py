@@ -5,6 +5,7 @@ of template words are hashed and joined between documents and benchmark items.
 of an item lines up with a stretch of a document, words put in or left out on the way included, the
 values behind the placeholders are compared: a re-parameterised question replaces each value by one
 other value throughout, a chance match does not.  Long shared wording is no chance match, whatever the values.
+Items too short or too full of numbers for such windows are looked for word for word.
 """
 
 from __future__ import annotations
@@ -133,6 +134,76 @@ def _windows(known: np.ndarray | None):
     return run
 
 
+def _exact_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word without the signs around it, signs that stand alone as they are, with the first one of each row.
+
+    The last result counts the words with a letter or digit before each one.
+    """
+    raw, offsets = text_buffer(column)
+    starts, ends = word_spans(raw, offsets)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(1, np.int64)
+    spot, inner = np.arange(len(raw)), _WORD_BYTE[raw]
+    last = np.maximum.accumulate(np.where(inner, spot, -1))[ends - 1]
+    first = np.minimum.accumulate(np.where(inner, spot, len(raw))[::-1])[::-1][starts]
+    full = last >= starts
+    words = span_hashes(raw, np.where(full, first, starts), np.where(full, last + 1, ends), LOWER_ASCII)
+    return words, np.searchsorted(starts, offsets), np.concatenate(([0], np.cumsum(full)))
+
+
+def _whole_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and length of the exact words of every item that has any."""
+    for batch in batches:
+        words, first, _ = _exact_words(batch.column(1))
+        size = np.diff(first)
+        some = np.flatnonzero(size)
+        keys = run_hashes(words, first[some], size[some])
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(some)), pa.array(keys.view(np.int64)),
+                                          pa.array(size[some], pa.int32())], ["item_id", "key", "size"])
+
+
+def _exact_runs(sizes: list[int], known: np.ndarray | None):
+    """Runs of ``sizes`` exact words; ``known`` limits them to those that a benchmark item has.
+
+    One or two words are everywhere, so they count only where a text says nothing else.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                words, first, before = _exact_words(batch.column(1))
+                row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                for size in sizes:
+                    start = np.flatnonzero(np.arange(len(words)) + size <= first[row + 1])
+                    if size < 3:
+                        start = start[np.diff(first)[row[start]] == size]
+                    keys = run_hashes(words, start, np.full(len(start), size))
+                    if known is not None:
+                        use = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+                        start, keys = start[use], keys[use]
+                    at = before[start] - before[first[row[start]]]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(row[start])), pa.array(keys.view(np.int64)), pa.array(at, pa.int32()),
+                         pa.array(before[start + size] - before[start], pa.int32())],
+                        ["doc_id", "key", "first_word", "n_words"])
+    return run
+
+
+def _whole_copies(documents: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Where ``documents`` hold ``items`` word for word, in the columns of ``contaminated_documents``; None without items."""
+    keys = items.mapInArrow(_whole_items, "item_id long, key long, size int")
+    lengths = {r["size"]: r["count"] for r in keys.groupBy("size").count().collect()}
+    if not lengths:
+        return None
+    small = sum(lengths.values()) <= MAX_FILTER
+    known = None
+    if small:
+        known = np.sort(keys.select("key").distinct().toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+    runs = documents.mapInArrow(_exact_runs(sorted(lengths), known), "doc_id long, key long, first_word int, n_words int")
+    place = F.min(F.struct("first_word", "n_words")).alias("place")
+    return (runs.join(F.broadcast(keys) if small else keys, "key").groupBy("doc_id", "item_id").agg(place)
+            .select("doc_id", "item_id", "place.*", F.lit(1.0).alias("coverage"), F.lit(0).alias("changed_slots")))
+
+
 def _same_question(values: dict[int, tuple[int, int]], n_words: int, share: float) -> bool:
     """Whether the values at an item's placeholders, and its ``n_words`` matched words, speak for a copy.
 
@@ -207,11 +278,14 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     ignored.  An item is found where at least ``coverage`` of its template windows line up in one stretch of
     a document, give or take some words, and its placeholders map one to one or at least ``SURE_WORDS`` other words
     are shared.  ``first_word`` and ``n_words`` give the stretch (in words with a letter or digit), ``changed_slots``
-    counts replaced values.  Null and empty texts and items of fewer than ``WINDOW`` words match nothing; clean
-    documents have no row.
+    counts replaced values.  Items without a usable window (fewer than ``WINDOW`` words, or mostly numbers) are found
+    where all their words and signs stand in a row unchanged; those of one or two words only where a document says
+    nothing else.  Null and empty texts match nothing; clean documents have no row.
     """
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    benchmark = benchmark.select(F.col("item_id").cast("long"), "text")
     schema = "id long, window long, place int, begin int, end int, slot_places array<int>, slots array<long>"
-    items = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_windows(None), schema)
+    items = benchmark.mapInArrow(_windows(None), schema)
     items = items.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"),
                          F.col("slots").alias("item_slots"))
     sizes = items.groupBy("item_id").agg(
@@ -221,11 +295,13 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     known = None
     if small:
         known = np.sort(items.select("window").distinct().toPandas()["window"].to_numpy(np.int64).view(np.uint64))
-    windows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(known), schema)
+    windows = documents.mapInArrow(_windows(known), schema)
     hits = windows.join(F.broadcast(items) if small else items, "window").withColumnRenamed("id", "doc_id")
     grouped = (hits.groupBy("doc_id", "item_id")
                .agg(F.collect_list(F.struct("place", "item_place", "begin", "end", "slot_places", "item_slots", "slots")).alias("hits"))
                .join(F.broadcast(sizes) if small else sizes, "item_id")
                .where(F.size(F.array_distinct("hits.item_place")) >= coverage * F.col("item_windows")))
-    return grouped.select("doc_id", "item_id", "item_windows", "item_words", "hits").mapInArrow(
+    found = grouped.select("doc_id", "item_id", "item_windows", "item_words", "hits").mapInArrow(
         _stretches(coverage), "doc_id long, item_id long, first_word int, n_words int, coverage double, changed_slots int")
+    whole = _whole_copies(documents, benchmark.join(sizes, "item_id", "left_anti"))
+    return found if whole is None else found.unionByName(whole)

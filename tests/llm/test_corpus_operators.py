@@ -162,6 +162,16 @@ def test_long_wording_counts_without_consistent_values(spark):
     assert {r["doc_id"] for r in contaminated_documents(docs, items).collect()} == {1, 2}
 
 
+def test_short_and_number_heavy_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "12 + 7 * 3 - 4 / 2 + 9 * 5 - 1"), (3, "Yes.")],
+                                  "item_id long, text string")
+    docs = frame(spark, [(1, "He asked: what is the capital of France? Nobody knew."), (2, "Now - solve 12 + 7 * 3 - 4 / 2 + 9 * 5 - 1!"),
+                         (3, "Solve 12 + 7 * 3 - 4 / 2 + 9 + 5 - 1!"), (4, "What is the capital"), (5, "of France? Yes, it is."),
+                         (6, "yes"), (7, None)])
+    got = {(r["doc_id"], r["item_id"], r["first_word"], r["n_words"]) for r in contaminated_documents(docs, items).collect()}
+    assert got == {(1, 1, 2, 6), (2, 2, 2, 8), (6, 3, 0, 1)}
+
+
 def test_licences_come_from_headers_and_nearest_folder(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/y.txt", "more text"),
