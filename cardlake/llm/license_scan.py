@@ -66,10 +66,9 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     """(path, license, cosine, origin) for every row of ``files`` (path, text); other columns are passed on.
 
     Each line that speaks of licences is compared with the templates by TF-IDF cosine; the nearest
-    template of at least ``MIN_COSINE`` counts (``origin`` 'header').  A file named like a licence, or half
-    of whose characters are notices, licenses its directory: files below it without a notice
-    inherit from their nearest such ancestor (``origin`` 'inherited'), ties going to the higher cosine, then
-    the name.  Others, null and empty texts included, get nulls.  Null paths inherit nothing.
+    template of at least ``MIN_COSINE`` counts (``origin`` 'header').  A file named like a licence licenses its
+    directory: files below it without a notice inherit from their nearest such ancestor (``origin`` 'inherited'),
+    ties going to the higher cosine, then the name.  Others, null and empty texts included, get nulls.  Null paths inherit nothing.
     """
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(TRIGGER))
     scored = files.withColumn("_lines", F.when(F.col("text").rlike(TRIGGER), lines)).withColumn(
@@ -78,9 +77,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     own = F.when(F.col("_best.match.cosine") >= MIN_COSINE, F.col("_best.match"))
     scored = scored.withColumn("_own", own).withColumn("_dir", F.regexp_replace("path", "/?[^/]*$", ""))
     name = F.regexp_extract("path", "[^/]*$", 0)
-    notice = F.aggregate("_lines", F.lit(0), lambda s, line: s + F.length(line))
-    licensing = scored.where(F.col("_own").isNotNull() & F.col("_dir").isNotNull()
-                             & (name.rlike(LICENSE_FILE) | (2 * notice >= F.length("text"))))
+    licensing = scored.where(F.col("_own").isNotNull() & F.col("_dir").isNotNull() & name.rlike(LICENSE_FILE))
     granted = licensing.groupBy(F.col("_dir").alias("_above")).agg(F.max("_own").alias("_grant"))
 
     steps = F.split(F.col("_dir"), "/")

@@ -185,6 +185,12 @@ def test_licences_come_from_headers_and_nearest_folder(spark):
         "a/own.txt": ("Apache-2.0", "header"), "q.txt": (None, None), None: (None, None)}
 
 
+def test_a_short_text_with_a_notice_licenses_itself_alone(spark):
+    files = spark.createDataFrame([("a/1.txt", "Released under the MIT License."), ("a/2.txt", "text")], "path string, text string")
+    got = {r["path"]: r["license"] for r in scan_licenses(files).collect()}
+    assert got == {"a/1.txt": "MIT", "a/2.txt": None}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(9)
     plain = [f"{a}{b}" for a in ("ro", "ta", "mi", "su") for b in ("lan", "ver", "dok", "pil", "gam")]
