@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from cardlake.session import digest, shared_dir
 
 LOAD_COL = "load"
-# Raise by one when stored tables get other columns or another meaning; older ones are then left alone.
-LAYOUT_VERSION = 3
+# Raise by one when stored tables get other columns, loads or another meaning; older ones are then left alone.
+LAYOUT_VERSION = 4
 
 
 class TableStore:

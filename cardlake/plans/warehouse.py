@@ -192,8 +192,8 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
                   stop_after: int | None = None) -> Warehouse:
     """Run every pending load of the warehouse built from ``source_dir``; return its tables.
 
-    Without ``load_times`` the loads are the usual ones and one for each later delivery found in
-    the feeds.  While the folder listing is the one that the last load saw, nothing is read.
+    Without ``load_times`` there is one load for each delivery time found in the feeds (the usual times for
+    empty feeds).  While the folder listing is the one that the last load saw, nothing is read.
     """
     store = TableStore(spark, root or incremental_root(spark, source_dir))
     listing = source_signature(spark, source_dir)
@@ -201,13 +201,13 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     if load_times is None and log and log[-1].get("complete") == listing:
         return Warehouse(store)
     files = delivered_files(spark, source_dir)
-    times = list(load_times or [*DEFAULT_LOAD_TIMES, *sorted(t for t in files if t > DEFAULT_LOAD_TIMES[-1])])
+    times = list(load_times or sorted(files) or DEFAULT_LOAD_TIMES)
     load = warehouse_step(spark, source_dir)
 
     def step(st: TableStore, k: int, ts: dt.datetime, prev: dict) -> dict:
         return {**load(st, k, ts, prev), **({"complete": listing} if k == len(times) else {})}
 
-    run_loads(store, JOB, times, step, stop_after=stop_after, inputs=[files.get(t, "") for t in times])
+    run_loads(store, JOB, times, step, stop_after=stop_after, inputs=[f"{t.isoformat()} {files.get(t, '')}" for t in times])
     return Warehouse(store)
 
 

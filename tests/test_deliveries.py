@@ -41,6 +41,23 @@ def test_a_further_delivery_runs_its_own_load_only(spark, data_root):
     assert run_warehouse(spark, source, root=root).log == after.log
 
 
+def test_deliveries_between_and_before_the_usual_times_are_loaded(spark, data_root):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in FEEDS:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    # Made up for the test: one transaction delivered before all others, one between the last two deliveries.
+    txns = spark.read.parquet(f"{source}/card_txns.parquet")
+    row = txns.where("date is not null").limit(1)
+    early, between = dt.datetime(2009, 6, 1), dt.datetime(2019, 7, 1)
+    for key, landed in ((-1, early), (-2, between)):
+        new = {"id": F.lit(key), "date": F.lit(landed - dt.timedelta(days=1)), "landed_at": F.lit(landed)}
+        row.select(*[new.get(c, F.col(c)).cast(txns.schema[c].dataType).alias(c) for c in txns.columns]).write.mode(
+            "append").parquet(f"{source}/card_txns.parquet")
+    wh = run_warehouse(spark, source, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert wh.last == 7
+    assert {r[0] for r in wh.table("fact_transactions").where("transaction_id < 0").select("transaction_id").collect()} == {-1, -2}
+
+
 def test_hard_csv_files_equal_the_csv_module(spark):
     csv.field_size_limit(4_000_000)
     long = 'x,""' * 250_000
