@@ -191,6 +191,25 @@ def test_a_short_text_with_a_notice_licenses_itself_alone(spark):
     assert got == {"a/1.txt": "MIT", "a/2.txt": None}
 
 
+def test_source_headers_and_identifiers_name_their_licence(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General "
+           "Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your "
+           "option) any later version.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY "
+           "WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n"
+           "GNU General Public License for more details.")
+    marked = lambda mark, text: "\n".join(mark + line for line in text.split("\n"))
+    texts = {"a.py": "# SPDX-License-Identifier: MIT\nimport os", "b.c": "// SPDX-License-Identifier: Apache-2.0\nint x;",
+             "c.c": "/* SPDX-License-Identifier: GPL-3.0-or-later */", "d.rs": "// SPDX-License-Identifier: MIT OR Apache-2.0\n",
+             "e.py": marked("# ", gnu) + "\n\nimport os\n", "f.c": "/*\n" + marked(" * ", gnu.replace("version 3", "version 2")) + "\n */\n",
+             "COPYING": "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Everyone may copy this text.\n",
+             "g.txt": "The driver showed a licence\nto the officer and left."}
+    got = {r["path"]: r["license"] for r in scan_licenses(
+        spark.createDataFrame([("s/" + p + "/" + p, x) for p, x in texts.items()], "path string, text string")).collect()}
+    assert {p.split("/")[-1]: name for p, name in got.items()} == {
+        "a.py": "MIT", "b.c": "Apache-2.0", "c.c": "GPL-3.0-or-later", "d.rs": "MIT OR Apache-2.0", "e.py": "GPL-3.0",
+        "f.c": "GPL-2.0", "COPYING": "GPL-3.0", "g.txt": None}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(9)
     plain = [f"{a}{b}" for a in ("ro", "ta", "mi", "su") for b in ("lan", "ver", "dok", "pil", "gam")]
