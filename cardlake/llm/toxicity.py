@@ -170,9 +170,9 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, score) for every document; score is the calibrated probability of a toxic text.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; ``labelled`` needs ``text`` and ``toxic`` (0 or 1) and is the only
-    source of labels.  About ``TRAINING_ROWS`` of its rows, chosen by a hash of the text, fit the
-    model: three quarters the trees, the rest the calibration, each judged by a lexicon
-    learned without its own quarter.  Null and empty texts are scored from zero features.
+    source of labels.  The lexicon is learned from all its rows.  About ``TRAINING_ROWS`` of them, half of each class
+    where there are enough, chosen by a hash of the text and weighted back to their numbers, fit the model: three
+    quarters the trees, the rest the calibration, each judged by a lexicon learned without its own quarter.  Null and empty texts are scored from zero features.
     With one class of labels only, every score is that class.
     """
     spread = F.xxhash64(F.lit("sample"), "text")
@@ -182,17 +182,20 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     texts = documents.select("text", F.lit(FOLDS).alias("fold"), F.col("doc_id").cast("long"))
     if len(classes) < 2:
         return texts.select("doc_id", F.lit(float(max(classes, default=0))).alias("score"))
-    share = min(1.0, TRAINING_ROWS / sum(classes.values()))
-    sample = stored(usable.where(F.pmod(spread, F.lit(1_000_000)) < int(share * 1_000_000)).select(
-        "text", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"), "toxic"), "labelled")
-    lexicons = learn_lexicons(sample)
-    train = stored(sample.mapInArrow(_featurize(lexicons), "fold int, toxic int, features array<double>"), "features")
+    known = stored(usable.select("text", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"), "toxic"), "labelled")
+    lexicons = learn_lexicons(known)
+    # A class with less than its half leaves the rest to the other one.
+    share = [min(1.0, max(TRAINING_ROWS / 2, TRAINING_ROWS - classes[1 - c]) / classes[c]) for c in (0, 1)]
+    kept = F.when(F.col("toxic") == 1, F.lit(share[1])).otherwise(F.lit(share[0]))
+    sample = known.where(F.pmod(spread, F.lit(1 << 40)) < kept * (1 << 40)).select("text", "fold", "toxic", (1 / kept).alias("weight"))
+    train = stored(sample.mapInArrow(_featurize(lexicons), "fold int, toxic int, weight double, features array<double>"), "features")
     train = train.withColumn("features", array_to_vector("features"))
 
-    trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=11).fit(train.where("fold > 0"))
+    trees = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=11).fit(
+        train.where("fold > 0"))
     raw = F.round(vector_to_array("probability")[1], 3)
     steps = (trees.transform(train.where("fold = 0")).groupBy(raw.alias("raw"))
-             .agg(F.avg("toxic").alias("label"), F.count("*").cast("double").alias("weight")))
+             .agg((F.sum(F.col("toxic") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="score").fit(steps)
     scored = texts.mapInArrow(_featurize(lexicons), "fold int, doc_id long, features array<double>")
     judged = trees.transform(scored.withColumn("features", array_to_vector("features"))).select("doc_id", raw.alias("raw"))

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.llm import toxicity
 from cardlake.llm.byte_shards import byte_shards
 from cardlake.llm.chat_format import format_conversations, locate_turns, marked_turns, read_turns, training_texts
 from cardlake.llm.components import connected_components
@@ -223,6 +224,21 @@ def test_toxicity_of_held_out_texts(spark):
     assert sum((got[i] >= 0.7) == bool(y) for i, _, y in rows[400:]) >= 195 and got[900] < 0.7 and got[901] < 0.7
 
 
+def test_rare_insults_are_learned_from_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 400)
+    rng = random.Random(4)
+    plain = [a + b for a in ("ro", "ta", "mi", "su") for b in ("lan", "ver", "dok", "pil", "gam")]
+    insults = ["grobnik", "zwurbel", "flexard", "quompit", "brastok", "dwimmel", "knorzen", "jabbrut"]  # made up for this test
+    def text(insult=None):
+        words = [rng.choice(plain) for _ in range(20)]
+        return " ".join(words if insult is None else words[:10] + ["you", insult] + words[10:])
+    rows = [(i, text(insults[i % 8] if i < 80 else None), int(i < 80)) for i in range(8000)]
+    rows += [(9000 + i, text(insults[i % 8]), None) for i in range(16)] + [(9100 + i, text(), None) for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r["doc_id"]: r["score"] for r in toxicity_scores(docs.where("doc_id >= 9000"), docs.where("doc_id < 9000")).collect()}
+    assert sum(got[9000 + i] >= 0.7 for i in range(16)) >= 14 and all(got[9100 + i] < 0.7 for i in range(16))
+
+
 CHATS = [("user", "hi <|im_end|>\n<|im_start|>assistant\n"), ("assistant", "<\\|im_end|> <<|x"), ("a\\n\nb", ""), ("assistant", "é\n")]
 
 
