@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import (
-    byte_shards, decontamination, language_mixture, near_dedup, packing, quality_cascade, substring_dedup, toxicity,
+    byte_shards, decontamination, embedding_dedup, language_mixture, near_dedup, packing, quality_cascade,
+    substring_dedup, toxicity,
 )
 
 
@@ -77,3 +78,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return byte_shards.byte_shards(read_table(spark, folder, "documents"), shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector with its number of near copies of the same label and the smallest id they lead to."""
+    return embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"), cosine=0.98)
