@@ -46,11 +46,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_toxicity(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
-    """Scores of ``documents`` by a model fitted to two thirds of the labelled documents of the folder."""
+    """Scores of ``documents`` by a model fitted to two thirds of the labelled documents of the folder.
+
+    Texts and labels are both dealt by id at every size: the labels grow with the documents, so they are not broadcast.
+    """
     known = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where("toxic is not null")
     labels = labels.where(_remainder(F.col("doc_id"), 3) != 1)
-    return toxicity.toxicity_scores(documents, known.join(labels, "doc_id"))
+    return toxicity.toxicity_scores(documents, known.join(labels.hint("merge"), "doc_id"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ and rates of capitals, exclamation and obfuscated spelling.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,6 @@ from cardlake.llm.text_arrays import (
 )
 
 TRAINING_ROWS = 10_000
-LEXICON_SIZE = 4_000
 FOLDS = 4
 STEMS = (4, 5, 6)
 NEAR = 5
@@ -81,35 +81,34 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["term", *(f"c{k}" for k in range(2 * FOLDS))])
 
 
-def _strength(toxic, clean, n_toxic, n_clean):
-    """Cautious log odds of a term: the estimate less 1.64 standard errors."""
-    return (np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
-            - 1.64 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)))
+def _strength(toxic, clean, n_toxic, n_clean, log=np.log, sqrt=np.sqrt):
+    """Cautious log odds of a term (numbers, arrays or columns): the estimate less 1.64 standard errors."""
+    return (log((toxic + 0.5) / (n_toxic + 1)) - log((clean + 0.5) / (n_clean + 1))
+            - 1.64 * sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)))
 
 
 def learn_lexicons(labelled: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     """(term hashes, strengths) without each fold, then over all folds.
 
-    ``labelled`` has text, fold and toxic.  The ``LEXICON_SIZE`` terms most frequent among toxic texts,
-    of those that mark them at all, come to the driver.
+    ``labelled`` has text, fold and toxic.  Only terms that mark toxic texts in one of these lexicons come to the
+    driver: the insults of the vocabulary, however many texts there are.
     """
     names = [f"c{k}" for k in range(2 * FOLDS)]
     sizes = np.zeros(2 * FOLDS)
     for r in labelled.groupBy("fold", "toxic").count().collect():
         sizes[r["fold"] * 2 + r["toxic"]] = r["count"]
-    toxic = sum(F.col(n) for n in names[1::2])
-    clean = sum(F.col(n) for n in names[::2])
+    folds = [np.repeat(np.arange(FOLDS) != fold, 2) for fold in range(FOLDS + 1)]
+    marks = [_strength(*(sum(F.col(n) for n, used in list(zip(names, use))[k::2] if used) for k in (1, 0)),
+                       *(float(sizes[use][k::2].sum()) for k in (1, 0)), F.log, F.sqrt) > 1 for use in folds]
     top = (labelled.select("text", "fold", "toxic")
            .mapInArrow(_term_counts, "term long, " + ", ".join(f"{n} int" for n in names))
            .groupBy("term").agg(*(F.sum(n).alias(n) for n in names))
-           .where((toxic >= 3) & (toxic * (sizes[::2].sum() + 1) > 4 * clean * (sizes[1::2].sum() + 1)))
-           .orderBy(toxic.desc(), "term").limit(LEXICON_SIZE).toPandas())
+           .where(sum(F.col(n) for n in names[1::2]) >= 3).where(functools.reduce(Column.__or__, marks)).toPandas())
     terms = top["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
     counts, terms = top[names].to_numpy(float)[order], terms[order]
     found = []
-    for fold in range(FOLDS + 1):
-        use = np.repeat(np.arange(FOLDS) != fold, 2)
+    for use in folds:
         clean_n, toxic_n = (counts[:, use][:, k::2].sum(axis=1) for k in (0, 1))
         strength = _strength(toxic_n, clean_n, sizes[use][1::2].sum(), sizes[use][::2].sum())
         found.append((terms[strength > 1], strength[strength > 1]))
@@ -173,7 +172,8 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     source of labels.  The lexicon is learned from all its rows.  About ``TRAINING_ROWS`` of them, half of each class
     where there are enough, chosen by a hash of the text and weighted back to their numbers, fit the model: three
     quarters the trees, the rest the calibration, each judged by a lexicon learned without its own quarter.  Null and empty texts are scored from zero features.
-    With one class of labels only, every score is that class.
+    With one class of labels only, every score is that class.  If all labelled texts fall in one quarter, as few or equal
+    ones do, the trees see them all and their score is not calibrated.
     """
     spread = F.xxhash64(F.lit("sample"), "text")
     usable = labelled.where("toxic in (0, 1)").select(
@@ -191,13 +191,16 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     train = stored(sample.mapInArrow(_featurize(lexicons), "fold int, toxic int, weight double, features array<double>"), "features")
     train = train.withColumn("features", array_to_vector("features"))
 
+    parts = train.select((F.col("fold") > 0)).distinct().collect()
     trees = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=11).fit(
-        train.where("fold > 0"))
+        train.where("fold > 0") if len(parts) > 1 else train)
     raw = F.round(vector_to_array("probability")[1], 3)
+    scored = texts.mapInArrow(_featurize(lexicons), "fold int, doc_id long, features array<double>")
+    judged = trees.transform(scored.withColumn("features", array_to_vector("features"))).select("doc_id", raw.alias("raw"))
+    if len(parts) < 2:
+        return judged.select("doc_id", F.col("raw").alias("score"))
     steps = (trees.transform(train.where("fold = 0")).groupBy(raw.alias("raw"))
              .agg((F.sum(F.col("toxic") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="score").fit(steps)
-    scored = texts.mapInArrow(_featurize(lexicons), "fold int, doc_id long, features array<double>")
-    judged = trees.transform(scored.withColumn("features", array_to_vector("features"))).select("doc_id", raw.alias("raw"))
     return calibration.transform(judged).select(
         "doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))

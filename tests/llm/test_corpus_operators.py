@@ -239,6 +239,12 @@ def test_rare_insults_are_learned_from_all_labels(spark, monkeypatch):
     assert sum(got[9000 + i] >= 0.7 for i in range(16)) >= 14 and all(got[9100 + i] < 0.7 for i in range(16))
 
 
+def test_equal_texts_with_both_labels_get_scores(spark):
+    docs = spark.createDataFrame([(i, "you grobnik", i % 2) for i in range(6)], "doc_id long, text string, toxic int")
+    scores = [r["score"] for r in toxicity_scores(docs, docs).collect()]
+    assert len(scores) == 6 and all(0 <= s <= 1 for s in scores)
+
+
 CHATS = [("user", "hi <|im_end|>\n<|im_start|>assistant\n"), ("assistant", "<\\|im_end|> <<|x"), ("a\\n\nb", ""), ("assistant", "é\n")]
 
 
