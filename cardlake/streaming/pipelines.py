@@ -19,7 +19,6 @@ from cardlake.functions.rules import has_error, is_online, is_suspicious_high_am
 from cardlake.operators.feed import distinct_transactions
 from cardlake.operators.history import point_in_time_join
 from cardlake.operators.joins import lookup_join
-from cardlake.plans import bronze, silver
 from cardlake.sources.tables import source_schema
 from cardlake.streaming.batches import BatchTable
 
@@ -150,56 +149,6 @@ def stream_daily_spend(spark: SparkSession, arrivals: str, out_path: str, checkp
         F.sum("refunds").cast("bigint").alias("refunds"))
 
 
-# ---- dimension dumps
-
-def _dump_batches(batch: DataFrame) -> list:
-    """Dump times present in a micro-batch, in order (a handful of values)."""
-    return [r["dump_ts"] for r in batch.select("dump_ts").distinct().orderBy("dump_ts").collect()]
-
-
-def stream_user_dumps(spark: SparkSession, arrivals: str, out_path: str, checkpoint: str) -> DataFrame:
-    """Apply arriving full user dumps: bronze upsert and type-2 history per dump."""
-    bronze_t = BatchTable(spark, f"{out_path}/bronze_users")
-    hist_t = BatchTable(spark, f"{out_path}/user_history")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev_id = hist_t.last_batch_before(batch_id)
-        stored = bronze_t.at(prev_id) if prev_id is not None else None
-        history = hist_t.at(prev_id) if prev_id is not None else None
-        for ts in _dump_batches(batch):
-            staged = bronze.stage_users(bronze.dump_at(batch, ts), ts)
-            stored = bronze.upsert_changed(stored, staged, "user_id")
-            stamped = stored.where(F.col("bronze_updated_at") == F.lit(ts))
-            history = silver.user_history(history, stamped, ts)
-        bronze_t.write(stored, batch_id)
-        hist_t.write(history, batch_id)
-
-    run_available(read_arrivals(spark, arrivals, source_schema("user_dumps")), handle, checkpoint)
-    last = hist_t.last_batch_before(1 << 62)
-    return hist_t.at(last)
-
-
-def stream_card_dumps(spark: SparkSession, arrivals: str, out_path: str, checkpoint: str) -> DataFrame:
-    """Apply arriving full card dumps: bronze upsert and card history closing absent cards."""
-    bronze_t = BatchTable(spark, f"{out_path}/bronze_cards")
-    hist_t = BatchTable(spark, f"{out_path}/card_history")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev_id = hist_t.last_batch_before(batch_id)
-        stored = bronze_t.at(prev_id) if prev_id is not None else None
-        history = hist_t.at(prev_id) if prev_id is not None else None
-        for ts in _dump_batches(batch):
-            dump = bronze.dump_at(batch, ts)
-            stored = bronze.upsert_changed(stored, bronze.stage_cards(dump, ts), "card_id")
-            history = silver.card_history(history, stored, ts, present=dump.select("id"))
-        bronze_t.write(stored, batch_id)
-        hist_t.write(history, batch_id)
-
-    run_available(read_arrivals(spark, arrivals, source_schema("card_dumps")), handle, checkpoint)
-    last = hist_t.last_batch_before(1 << 62)
-    return hist_t.at(last)
-
-
 def daily_spend_exact(txns: DataFrame) -> DataFrame:
     """Batch form of the daily merchant spend (for comparison with the stream)."""
     rows = distinct_transactions(txns)
