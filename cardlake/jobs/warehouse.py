@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from cardlake.operators import quality
 from cardlake.jobs.common import stored_distinct_transactions
 from cardlake.operators.history import as_of
 from cardlake.plans import gold, silver
-from cardlake.plans.store import to_ts
+from cardlake.plans.store import result_path, to_ts
 from cardlake.plans.warehouse import (
-    Warehouse, full_refresh_fact as rebuild_fact, reset_user_history, run_warehouse,
+    Warehouse, full_refresh, reset_user_history, run_warehouse,
 )
 from cardlake.sources.sinks import write_by_month
 from cardlake.jobs.sql_fragments import (
@@ -97,17 +98,22 @@ def fact_natural_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rebuilt from the whole feed with the gates off; both histories kept."""
-    wh = warehouse(spark, source_dir)
-    return rebuild_fact(spark, source_dir, wh, DEFAULT_LOAD_TIMES[-1],
-                        stored_distinct_transactions(spark, source_dir))
+    """Fact of a full refresh: rebuilt from the whole feed with the gates off, both histories kept.
+
+    The refresh is a version of its own beside the loaded tables, which the other jobs go on reading.
+    """
+    refreshed = full_refresh(spark, source_dir, warehouse(spark, source_dir), DEFAULT_LOAD_TIMES[-1],
+                             stored_distinct_transactions(spark, source_dir), job=f"refresh-{uuid.uuid4().hex}")
+    return refreshed.table("fact_transactions")
 
 
 def full_refresh_reset_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """User history erased and rebuilt: one open version per user of the current dump."""
-    hist = reset_user_history(spark, source_dir, warehouse(spark, source_dir), DEFAULT_LOAD_TIMES[-1])
-    return hist.select("user_id_sk", "user_id_bk", "gender", "credit_score", "yearly_income",
-                       "total_debt", "valid_from", "valid_to", "is_current")
+    """User history erased and rebuilt, in a version of its own: one open version per user of the current dump."""
+    reset = reset_user_history(spark, source_dir, warehouse(spark, source_dir), DEFAULT_LOAD_TIMES[-1],
+                               job=f"reset-{uuid.uuid4().hex}")
+    return reset.table("user_history").select(
+        "user_id_sk", "user_id_bk", "gender", "credit_score", "yearly_income", "total_debt", "valid_from", "valid_to",
+        "is_current")
 
 
 # ---- reports on the star schema
@@ -219,7 +225,7 @@ def write_partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = wh.table("fact_transactions").select(
         "transaction_id", "transaction_date", "amount", "user_id_sk", "card_id_sk",
         "is_suspicious_high_amount", month_start("transaction_date").alias("txn_month"))
-    path = f"{wh.store.root}/fact_by_month"
+    path = result_path(spark, "fact_by_month")
     write_by_month(fact, path, "txn_month", "transaction_date")
     return spark.read.parquet(path).select(
         "transaction_id", "transaction_date", "amount", "user_id_sk", "card_id_sk",

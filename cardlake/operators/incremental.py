@@ -61,14 +61,13 @@ def changed_rows(src: DataFrame, target: DataFrame | None, key: Keys, hash_col:
     return src.join(stored, [*ks, hash_col], "left_anti")
 
 
-def new_keys(src: DataFrame, target: DataFrame | None, key: Keys, target_key: Keys | None = None) -> DataFrame:
-    """Rows whose key is not stored yet (insert-only dimensions)."""
-    if target is None:
-        return src
-    ks = _keys(key)
-    tks = _keys(target_key) if target_key is not None else ks
-    stored = target.select(*[F.col(t).alias(k) for t, k in zip(tks, ks)])
-    return src.join(stored, ks, "left_anti")
+def upserts(src: DataFrame, stored: DataFrame | None, key: str, hash_col: str, flag: str) -> DataFrame:
+    """Rows that are new or whose fingerprint differs from the stored one of their key; ``flag`` tells which replace a row."""
+    if stored is None:
+        return src.withColumn(flag, F.lit(False))
+    known = stored.select(key, F.col(hash_col).alias("_stored_hash"))
+    return (src.join(known, key, "left").where(~F.col(hash_col).eqNullSafe(F.col("_stored_hash")))
+            .withColumn(flag, F.col("_stored_hash").isNotNull()).drop("_stored_hash"))
 
 
 def merge_upsert(target: DataFrame | None, delta: DataFrame, key: Keys) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +72,11 @@ def join_versions(txns: DataFrame, user_history: DataFrame, card_history: DataFr
 
 
 def fact_transactions(silver: DataFrame, user_history: DataFrame, card_history: DataFrame,
-                      mark=None, deduplicate: bool = True) -> DataFrame:
+                      mark=None, deduplicate: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Fact rows for silver transactions dated strictly after ``mark`` (all when None).
 
+    ``keep`` names further columns of ``silver`` to pass on.
+
     ``deduplicate=False`` trusts the input to hold one row per transaction id
     (silver does), which saves a shuffle of the rows by id.
     """
@@ -86,7 +89,7 @@ def fact_transactions(silver: DataFrame, user_history: DataFrame, card_history:
         "mcc_description", "merchant_city", "merchant_state",
         "user_id_sk", "user_credit_score_at_txn", "user_income_at_txn", "user_debt_at_txn",
         "card_id_sk", "card_brand", "card_type", "card_compromised_at_txn",
-        is_suspicious_high_amount("amount", "user_income_at_txn").alias("is_suspicious_high_amount"),
+        is_suspicious_high_amount("amount", "user_income_at_txn").alias("is_suspicious_high_amount"), *keep,
     )
 
 

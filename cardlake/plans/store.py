@@ -1,11 +1,12 @@
-"""Folder layout of warehouse tables and the ordered, restartable load runner.
+"""Folder layout of stored tables and the ordered, restartable load runner.
 
-Every table lives in ``<root>/<table>/load=NN``.  A *snapshot* table (a
-dimension or history) is written whole for each load into a fresh folder, so
-the folder being read (load NN-1) is never overwritten and readers switch to
-the new version only once the load commits.  An *increment* table
-(transactions) gets only the rows a load adds; the table is the union of the
-committed load folders, read with partition pruning on ``load``.
+A load writes only what it changes, into ``<root>/<table>/load=NN``.  Tables are logs of upserts: of each key the
+row of its latest load counts.  A row that takes the place of an earlier one says so (``replaces``), so readers only look
+for outdated rows where there are any.
+
+The load log is the pointer to the current version of every table.  Its entry for a load can name a *base* for
+a table: a folder with all of the table's rows, which stands in for the loads up to then.  Folding a long log and a
+full refresh both write new bases beside the old rows and then commit one entry, so readers see all old tables or all new ones.
 
 A load commits by writing its entry in ``<root>/_loads/<job>``.  A rerun of a
 committed load is skipped; a load that stopped half way is redone from the
@@ -17,18 +18,21 @@ on run again, and a further delivery runs its own load alone.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake.session import digest, shared_dir
 
 LOAD_COL = "load"
 # Raise by one when stored tables get other columns, loads or another meaning; older ones are then left alone.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
+REPLACES = "replaces"
 
 
 class TableStore:
@@ -46,12 +50,21 @@ class TableStore:
         return f"{self.root}/{table}/{LOAD_COL}={load_no:02d}"
 
     # ---- writes
-    def write_load(self, df: DataFrame, table: str, load_no: int,
-                   sort_by: Sequence[str] | None = None) -> None:
-        """Write the rows of ``table`` for one load into that load's own folder."""
+    def write_load(self, df: DataFrame, table: str, load_no: int, sort_by: Sequence[str] | None = None,
+                   partition_by: Sequence[str] = (), metrics: Mapping[str, Column] | None = None) -> dict:
+        """Write the rows of ``table`` for one load into that load's own folder.
+
+        Returns ``metrics`` (named aggregates) and ``rows``, collected while the rows are written.
+        """
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        df.write.mode("overwrite").parquet(self.load_path(table, load_no))
+        return observed_write(df, self.load_path(table, load_no), metrics, partition_by)
+
+    def write_base(self, df: DataFrame, table: str, metrics: Mapping[str, Column] | None = None,
+                   partition_by: Sequence[str] = ()) -> tuple[str, dict]:
+        """Write all rows of ``table``, with their ``load``, to a new folder; returns its name and the metrics."""
+        folder = f"_bases/{table}-{uuid.uuid4().hex}"
+        return folder, observed_write(df, f"{self.root}/{folder}", metrics, partition_by)
 
     # ---- reads
     def read_snapshot(self, table: str, load_no: int, schema=None) -> DataFrame:
@@ -59,9 +72,10 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.load_path(table, load_no))
 
-    def read_increments(self, table: str, up_to: int, keep_load: bool = False) -> DataFrame:
+    def read_increments(self, table: str, up_to: int, keep_load: bool = False, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         df = (
-            self.spark.read.option("basePath", self.table_path(table))
+            reader.option("basePath", self.table_path(table))
             .parquet(self.table_path(table))
             .where(F.col(LOAD_COL) <= up_to)
         )
@@ -70,6 +84,27 @@ class TableStore:
     def read_increment(self, table: str, load_no: int, schema=None) -> DataFrame:
         return self.read_snapshot(table, load_no, schema)
 
+    def read_rows(self, table: str, entry: Mapping) -> DataFrame:
+        """All rows of a table up to a log entry, outdated ones too, with the ``load`` that wrote them."""
+        schema = T.StructType([*T.StructType.fromJson(entry["schemas"][table]), T.StructField(LOAD_COL, T.IntegerType())])
+        base = entry["bases"].get(table, {"load": 0})
+        parts = []
+        if "folder" in base:
+            parts.append(self.spark.read.schema(schema).parquet(f"{self.root}/{base['folder']}"))
+        if base["load"] < entry["load_no"]:
+            later = self.read_increments(table, entry["load_no"], keep_load=True, schema=schema)
+            parts.append(later.where(F.col(LOAD_COL) > base["load"]))
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    def read_latest(self, table: str, key: str, entry: Mapping) -> DataFrame:
+        """The row of each key's latest load up to a log entry, with its ``load``."""
+        rows = self.read_rows(table, entry)
+        if not entry["replaced"].get(table):
+            return rows.drop(REPLACES)
+        newest = rows.where(REPLACES).groupBy(F.col(key).alias("_key")).agg(F.max(LOAD_COL).alias("_newest"))
+        outdated = (F.col(key) == F.col("_key")) & (F.col(LOAD_COL) < F.col("_newest"))
+        return rows.join(newest, outdated, "left_anti").drop(REPLACES)
+
     # ---- load log
     # One small JSON file per committed load, written and read through the Hadoop file
     # system API (no Spark job): written to a hidden name, then renamed into place.
@@ -118,6 +153,16 @@ class TableStore:
             raise OSError(f"load {load_no} of {job} could not be committed to {final}")
 
 
+def observed_write(df: DataFrame, path: str, metrics: Mapping[str, Column] | None = None,
+                   partition_by: Sequence[str] = ()) -> dict:
+    """Write ``df`` and return its number of ``rows`` and other aggregates without reading it again."""
+    seen = Observation()
+    aggregates = {"rows": F.count(F.lit(1)), **(metrics or {})}
+    df.observe(seen, *(c.alias(name) for name, c in aggregates.items())).write.mode("overwrite").partitionBy(
+        *partition_by).parquet(path)
+    return {"rows": 0, **seen.get}
+
+
 StepFn = Callable[[TableStore, int, dt.datetime, dict], dict]
 
 
@@ -152,19 +197,14 @@ def run_loads(store: TableStore, job: str, load_times: Sequence[dt.datetime], st
 
 
 def source_signature(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the source folder's path and its top-level entries (name, size, modification time).
+    """Digest of all files below the source folder: their paths, sizes and times of change.
 
-    Only the top level is listed (one entry per feed), so the cost does not grow with the
-    number of data files; a replaced feed changes its entry and so the signature.
+    Spark lists the files, however many there are, and only their checksum comes to the driver.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = [source_dir]
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return digest(*sorted(parts))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+    sums = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")).agg(
+        F.count("file"), F.sum("file")).first()
+    return digest(source_dir, *map(str, sums))
 
 
 def warehouse_root(spark: SparkSession, source_dir: str, name: str = "warehouse") -> str:

@@ -1,44 +1,49 @@
 """The warehouse load: bronze, snapshot, silver and gold in order, one load at a time.
 
-``run_warehouse`` runs every pending load of the five source feeds; each load
-writes its ten tables, then commits.  Downstream reports read the committed
-tables through ``Warehouse``.
+``run_warehouse`` runs every pending load of the four source feeds; each load writes what it changes in ten
+tables, then commits.  Downstream reports read the committed tables through ``Warehouse``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.operators.incremental import since_last_load
+from cardlake.operators.history import VALID_TO
+from cardlake.operators.incremental import upserts
 from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze, gold, silver
 from cardlake.plans.store import (
-    LOAD_COL, TableStore, incremental_root, run_loads, source_signature, to_ts,
+    LOAD_COL, REPLACES, TableStore, incremental_root, run_loads, source_signature, to_ts,
 )
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 
 JOB = "warehouse"
-# Tables in the order each load writes them.
-TABLE_ORDER = (
-    "bronze_transactions", "bronze_users", "bronze_cards", "bronze_mcc", "card_snapshot",
-    "silver_transactions", "user_history", "dim_users", "dim_cards", "fact_transactions",
-)
-INCREMENT_TABLES = frozenset({"bronze_transactions", "silver_transactions", "fact_transactions"})
-# Tables with one row per transaction: a later load's row replaces the one stored before.
-UPSERTED_TABLES = frozenset({"silver_transactions", "fact_transactions"})
-# The ids of each load that were stored before it; loads without such an id write nothing here.
-REPLACED = "replaced_transactions"
+# Tables in the order each load writes them, with the key by which a later load replaces a row (None: rows are only added).
+TABLE_KEYS = {
+    "bronze_transactions": None, "bronze_users": "user_id", "bronze_cards": "card_id", "bronze_mcc": "mcc_code",
+    "card_snapshot": "card_id_sk", "silver_transactions": "transaction_id", "user_history": "user_id_sk",
+    "dim_users": "user_id_bk", "dim_cards": "card_id_bk", "fact_transactions": "transaction_id",
+}
+TABLE_ORDER = tuple(TABLE_KEYS)
+# Ids of all stored transactions, in folders of 2**ID_BLOCK consecutive ones: a load reads only the blocks of its own ids.
+ID_TABLE, ID_BLOCK, BLOCK_COL = "transaction_ids", 22, "block"
+# A table is folded once this share of its rows has been replaced since it was last written whole.
+FOLD_SHARE = 0.25
+
+
+def ts_text(col) -> F.Column:
+    """A timestamp as ISO text in UTC."""
+    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
 def max_ts_text(df: DataFrame, col: str) -> str | None:
     """Highest timestamp of a column as ISO text in UTC (None when empty)."""
-    row = df.agg(F.date_format(F.max(col), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("m")).first()
-    return row["m"]
+    return df.agg(ts_text(F.max(col)).alias("m")).first()["m"]
 
 
 def later(a: str | None, b: str | None) -> str | None:
@@ -48,6 +53,10 @@ def later(a: str | None, b: str | None) -> str | None:
         return a
     return a if to_ts(a) >= to_ts(b) else b
 
+# What a log entry says of each table: its base, its number of rows, how many were replaced since it was last
+# written whole, and its columns (so that readers need not open files to learn them).
+ENTRY_PARTS = ("bases", "rows", "replaced", "schemas")
+
 
 class Warehouse:
     """Read access to the committed tables of a warehouse job."""
@@ -58,113 +67,136 @@ class Warehouse:
         self.log = store.committed(job)
         self.last = self.log[-1]["load_no"] if self.log else 0
 
+    def load_at(self, ts: dt.datetime) -> int:
+        """Number of the last load up to an instant (0 when there is none)."""
+        return sum(to_ts(e["load_ts"]) <= ts for e in self.log)
+
     def table(self, name: str, load_no: int | None = None) -> DataFrame:
-        k = self.last if load_no is None else load_no
-        if name in INCREMENT_TABLES:
-            return self._rows(name, k).drop(LOAD_COL)
-        return self.store.read_snapshot(name, k)
-
-    def _rows(self, name: str, load_no: int) -> DataFrame:
-        """Rows of an increment table with the load that wrote them, less those that a later load replaced."""
-        rows = self.store.read_increments(name, load_no, keep_load=True)
-        if name not in UPSERTED_TABLES or not any(e.get("replaced") for e in self.log[:load_no]):
-            return rows
-        newest = (self.store.read_increments(REPLACED, load_no, keep_load=True)
-                  .groupBy("transaction_id").agg(F.max(LOAD_COL).alias("_newest")))
-        return (rows.join(newest, "transaction_id", "left")
-                .where(F.col("_newest").isNull() | (F.col(LOAD_COL) >= F.col("_newest"))).select(rows.columns))
+        """A table as it was after a load, the last one by default."""
+        return read_table(self.store, name, self.log[(load_no or self.last) - 1]).drop(LOAD_COL)
 
     def facts_with_load_time(self) -> DataFrame:
         """The fact with ``loaded_at``, the time of the load that last wrote each row."""
         times = self.store.spark.createDataFrame(
             [(e["load_no"], to_ts(e["load_ts"])) for e in self.log], f"{LOAD_COL} int, loaded_at timestamp")
-        return self._rows("fact_transactions", self.last).join(F.broadcast(times), LOAD_COL).drop(LOAD_COL)
+        return read_table(self.store, "fact_transactions", self.log[-1]).join(F.broadcast(times), LOAD_COL).drop(LOAD_COL)
 
     def row_counts(self) -> DataFrame:
-        """Rows each table holds right after each committed load.
-
-        One grouped count over the load folders of each table (Parquet row counts come from
-        file metadata); increment tables add up the rows of every load so far, less the replaced ones.
-        """
-        spark = self.store.spark
-        loads = spark.createDataFrame(
-            [(e["load_no"], to_ts(e["load_ts"]), e.get("replaced", 0)) for e in self.log],
-            "load int, load_ts timestamp, replaced long")
-        parts = []
-        for t in TABLE_ORDER:
-            per_load = (self.store.read_increments(t, self.last, keep_load=True)
-                        .groupBy(F.col(LOAD_COL).cast("int").alias("load")).count())
-            counted = loads.join(per_load, "load", "left").select(
-                "load", "load_ts", (F.coalesce("count", F.lit(0))
-                                    - (F.col("replaced") if t in UPSERTED_TABLES else F.lit(0))).alias("n"))
-            if t in INCREMENT_TABLES:
-                running = Window.orderBy("load").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                counted = counted.withColumn("n", F.sum("n").over(running))
-            parts.append(counted.select(F.lit(t).alias("table"), "load_ts", F.col("n").cast("bigint").alias("rows")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """Rows each table held right after each load, as counted while they were written."""
+        return self.store.spark.createDataFrame(
+            [(t, to_ts(e["load_ts"]), e["rows"][t]) for e in self.log for t in TABLE_ORDER],
+            "table string, load_ts timestamp, rows bigint")
+
+
+def read_table(store: TableStore, name: str, entry: Mapping) -> DataFrame:
+    """A warehouse table as a log entry describes it, with the ``load`` that wrote each row."""
+    key = TABLE_KEYS[name]
+    return store.read_rows(name, entry) if key is None else store.read_latest(name, key, entry)
+
+
+class Load:
+    """Writes the changes of one load and keeps its log entry."""
+
+    def __init__(self, store: TableStore, load_no: int, previous: Mapping):
+        self.store, self.no, self.previous = store, load_no, previous
+        self.info = {part: dict(previous.get(part, {})) for part in ENTRY_PARTS}
+
+    def before(self, name: str) -> DataFrame | None:
+        """A table before this load; None in the first one."""
+        return read_table(self.store, name, self.previous).drop(LOAD_COL) if self.no > 1 else None
+
+    def now(self, name: str) -> DataFrame:
+        """A table with what this load has written."""
+        return read_table(self.store, name, {**self.info, "load_no": self.no}).drop(LOAD_COL)
+
+    def write(self, name: str, rows: DataFrame, sort_by: Sequence[str] | None = None,
+              partition_by: Sequence[str] = (), **metrics) -> DataFrame:
+        """Store the rows that this load adds or replaces, count them, and read them back."""
+        if TABLE_KEYS.get(name) is not None:
+            metrics["replaced"] = F.count_if(REPLACES)
+        self.seen = self.store.write_load(rows, name, self.no, sort_by, partition_by, metrics)
+        replaced = self.seen.get("replaced") or 0
+        self.info["schemas"][name] = rows.schema.jsonValue()
+        self.info["rows"][name] = self.info["rows"].get(name, 0) + self.seen["rows"] - replaced
+        self.info["replaced"][name] = self.info["replaced"].get(name, 0) + replaced
+        return self.store.read_increment(name, self.no, schema=rows.schema)
+
+
+def _mark_replaced(store: TableStore, rows: DataFrame, ids: DataFrame, previous: Mapping) -> DataFrame:
+    """Flag the transactions whose id is stored already; only the blocks that the load's ``ids`` touch are read."""
+    if not previous:
+        return rows.withColumn(REPLACES, F.lit(False))
+    blocks = [r[0] for r in ids.select(F.shiftright("transaction_id", ID_BLOCK)).distinct().collect()]
+    stored = store.read_rows(ID_TABLE, previous).where(F.col(BLOCK_COL).isin(blocks))
+    known = stored.select("transaction_id", F.lit(True).alias("_stored"))
+    return rows.join(known, "transaction_id", "left").withColumn(REPLACES, F.col("_stored").isNotNull()).drop("_stored")
+
+
+def _id_rows(transactions: DataFrame) -> DataFrame:
+    """Ids with their block, one task per block."""
+    ids = transactions.select("transaction_id", F.shiftright("transaction_id", ID_BLOCK).alias(BLOCK_COL))
+    return ids.repartition(BLOCK_COL).sortWithinPartitions("transaction_id")
 
 
 def warehouse_step(spark: SparkSession, source_dir: str):
-    """The load step for ``run_loads``: writes the ten tables of one load in order."""
+    """The load step for ``run_loads``: writes the changes of one load to the ten tables in order."""
     txns = read_source(spark, source_dir, "card_txns")
     user_dumps = read_source(spark, source_dir, "user_dumps")
     card_dumps = read_source(spark, source_dir, "card_dumps")
     mcc_ref = read_source(spark, source_dir, "mcc_ref")
 
-    def step(store: TableStore, k: int, ts: dt.datetime, prev: dict) -> dict:
-        def snapshot(name: str, df: DataFrame) -> DataFrame:
-            store.write_load(df, name, k)
-            return store.read_snapshot(name, k, schema=df.schema)
+    def step(store: TableStore, k: int, ts: dt.datetime, previous: dict) -> dict:
+        load = Load(store, k, previous)
+
+        def changed(name: str, staged: DataFrame) -> DataFrame:
+            key = TABLE_KEYS[name]
+            return load.write(name, upserts(staged, load.before(name), key, "bronze_row_hash", REPLACES)).drop(REPLACES)
 
-        def increment(name: str, df: DataFrame) -> DataFrame:
-            store.write_load(df, name, k, sort_by=["transaction_date"])
-            return store.read_increment(name, k, schema=df.schema)
+        def versions(name: str, build, source: DataFrame) -> DataFrame:
+            history = load.before(name)
+            open_ = history.where(F.col(VALID_TO).isNull()) if history is not None else None
+            after = build(open_, source, ts)
+            opened = F.col("valid_from") == F.lit(ts)
+            return load.write(name, after.where(F.col(VALID_TO).isNotNull() | opened)
+                              .withColumn(REPLACES, F.col(VALID_TO).isNotNull()))
 
-        def previous(name: str) -> DataFrame | None:
-            return store.read_snapshot(name, k - 1) if k > 1 else None
+        def dimension(name: str, build, changes: DataFrame) -> None:
+            key = TABLE_KEYS[name]
+            closed = changes.where(REPLACES).select(key, F.lit(True).alias("_closed"))
+            load.write(name, build(changes).join(closed, key, "left")
+                       .withColumn(REPLACES, F.col("_closed").isNotNull()).drop("_closed"))
 
         # bronze transactions: strict mark over everything appended before
-        txn_mark = prev.get("txn_mark")
+        mark = previous.get("txn_mark")
         batch = txns.where(F.col("landed_at") == F.lit(ts))
-        appended = increment("bronze_transactions",
-                             bronze.transactions_after_mark(batch, to_ts(txn_mark) if txn_mark else None, ts))
-        new_txn_mark = later(txn_mark, max_ts_text(appended, "transaction_date"))
+        newest = ts_text(F.max("transaction_date"))
+        appended = load.write("bronze_transactions", bronze.transactions_after_mark(batch, to_ts(mark) if mark else None, ts),
+                              sort_by=["transaction_date"], newest=newest)
+        load.info["txn_mark"] = later(mark, load.seen.get("newest"))
 
         # bronze dimensions: fingerprint-gated upserts of the full dumps
-        snapshot("bronze_users", bronze.upsert_changed(
-            previous("bronze_users"), bronze.stage_users(bronze.dump_at(user_dumps, ts), ts), "user_id"))
-        cards = snapshot("bronze_cards", bronze.upsert_changed(
-            previous("bronze_cards"), bronze.stage_cards(bronze.dump_at(card_dumps, ts), ts), "card_id"))
-        mcc = snapshot("bronze_mcc", bronze.upsert_changed(
-            previous("bronze_mcc"), bronze.stage_mcc(bronze.dump_at(mcc_ref, ts, key="key"), ts), "mcc_code"))
-
-        # card snapshot, then silver
-        card_hist = snapshot("card_snapshot", silver.card_history(previous("card_snapshot"), cards, ts))
-        silver_rows = increment("silver_transactions", silver.enrich_transactions(appended, mcc, ts))
-        stamped = since_last_load(store.read_snapshot("bronze_users", k), "bronze_updated_at", ts)
-        replaced = 0
-        if k > 1:
-            stored = store.read_increments("silver_transactions", k - 1).select("transaction_id").distinct()
-            again = silver_rows.select("transaction_id").join(stored, "transaction_id", "left_semi")
-            replaced = again.count()
-            if replaced:
-                store.write_load(again, REPLACED, k)
-        user_hist = snapshot("user_history", silver.user_history(previous("user_history"), stamped, ts))
+        users = changed("bronze_users", bronze.stage_users(bronze.dump_at(user_dumps, ts), ts))
+        cards = changed("bronze_cards", bronze.stage_cards(bronze.dump_at(card_dumps, ts), ts))
+        changed("bronze_mcc", bronze.stage_mcc(bronze.dump_at(mcc_ref, ts, key="key"), ts))
+
+        # Only rows that bronze has just taken can differ from their open version.
+        card_changes = versions("card_snapshot", silver.card_history, cards)
+        enriched = silver.enrich_transactions(appended, load.now("bronze_mcc"), ts)
+        rows = load.write("silver_transactions", _mark_replaced(store, enriched, appended, previous), sort_by=["transaction_date"])
+        load.write(ID_TABLE, _id_rows(rows.where(~F.col(REPLACES))), partition_by=[BLOCK_COL])
+        user_changes = versions("user_history", silver.user_history, users)
 
         # gold
-        snapshot("dim_users", gold.dim_users(user_hist))
-        snapshot("dim_cards", gold.dim_cards(card_hist))
-        # Silver rows of earlier loads were already offered to the fact under a mark that only
-        # grows, so only this load's silver rows can pass; reading them alone keeps a load's
-        # cost proportional to the load, not to the whole table.
-        fact_mark = prev.get("fact_mark")
-        fact = increment("fact_transactions", gold.fact_transactions(
-            silver_rows, user_hist, card_hist, mark=to_ts(fact_mark) if fact_mark else None, deduplicate=False))
-        new_fact_mark = later(fact_mark, max_ts_text(fact, "transaction_date"))
-        return {"txn_mark": new_txn_mark, "fact_mark": new_fact_mark, "replaced": replaced}
+        dimension("dim_users", gold.dim_users, user_changes)
+        dimension("dim_cards", gold.dim_cards, card_changes)
+        # Silver rows of earlier loads were already offered to the fact under a mark that only grows, so
+        # only this load's can pass.
+        mark = previous.get("fact_mark")
+        fact = gold.fact_transactions(rows, load.now("user_history"), load.now("card_snapshot"),
+                                      mark=to_ts(mark) if mark else None, deduplicate=False, keep=[REPLACES])
+        load.write("fact_transactions", fact, sort_by=["transaction_date"], newest=newest)
+        load.info["fact_mark"] = later(mark, load.seen.get("newest"))
+        return load.info
 
     return step
 
@@ -177,9 +209,8 @@ def delivered_files(spark: SparkSession, source_dir: str) -> dict[dt.datetime, s
     """For each delivery time, a checksum of the files that hold its rows (name, size and time of change)."""
     parts = []
     for feed, ts_col in FEEDS.items():
-        rows = spark.read.parquet(f"{source_dir}/{feed}.parquet")
-        parts.append(rows.select(
-            F.date_format(F.col(ts_col).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("ts"),
+        parts.append(read_source(spark, source_dir, feed).select(
+            ts_text(ts_col).alias("ts"),
             F.xxhash64(F.lit(feed), "_metadata.file_path", "_metadata.file_size",
                        "_metadata.file_modification_time").alias("file")).distinct())
     files = functools.reduce(DataFrame.unionByName, parts)
@@ -193,7 +224,7 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     """Run every pending load of the warehouse built from ``source_dir``; return its tables.
 
     Without ``load_times`` there is one load for each delivery time found in the feeds (the usual times for
-    empty feeds).  While the folder listing is the one that the last load saw, nothing is read.
+    empty feeds).  While the source holds the same files as after the last load, none of them is read.
     """
     store = TableStore(spark, root or incremental_root(spark, source_dir))
     listing = source_signature(spark, source_dir)
@@ -204,47 +235,86 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     times = list(load_times or sorted(files) or DEFAULT_LOAD_TIMES)
     load = warehouse_step(spark, source_dir)
 
-    def step(st: TableStore, k: int, ts: dt.datetime, prev: dict) -> dict:
-        return {**load(st, k, ts, prev), **({"complete": listing} if k == len(times) else {})}
+    def step(st: TableStore, k: int, ts: dt.datetime, previous: dict) -> dict:
+        return {**load(st, k, ts, previous), **({"complete": listing} if k == len(times) else {})}
 
     run_loads(store, JOB, times, step, stop_after=stop_after, inputs=[f"{t.isoformat()} {files.get(t, '')}" for t in times])
+    fold(Warehouse(store))
     return Warehouse(store)
 
 
-def full_refresh_fact(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime,
-                      distinct_txns: DataFrame) -> DataFrame:
-    """Rebuild bronze, silver and the fact from whole sources with the gates off, keeping both histories.
-
-    ``distinct_txns`` holds every dated transaction once (money parsed), so no
-    step needs to collapse repeats again.  Each rebuilt table replaces its
-    previous refresh under ``<root>/full_refresh`` and is read back before the
-    next one is built, so every step starts from stored rows.
-    """
-    mcc_ref = read_source(spark, source_dir, "mcc_ref")
-    base = f"{wh.store.root}/full_refresh"
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
-
-    staged = stored(bronze.stage_distinct_transactions(distinct_txns, run_ts), "bronze_transactions")
-    enriched = stored(silver.enrich_transactions(staged, latest_codes(mcc_ref), run_ts, deduplicate=False),
-                      "silver_transactions")
-    return stored(gold.fact_transactions(enriched, wh.table("user_history"), wh.table("card_snapshot"),
-                                         deduplicate=False), "fact_transactions")
-
-
-def reset_user_history(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
-    """Erase user history and rebuild one open version per user of the dump at ``run_ts``.
-
-    The rebuilt history replaces the previous reset under ``<root>/full_refresh``; the
-    warehouse's own history, which the other jobs read, is left as it is.
+# ---- new versions of whole tables
+
+class Rebuild:
+    """Writes tables whole beside the stored ones; ``switch`` then makes all of them current in one step."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh, self.entry = wh, dict(wh.log[-1])
+        for part in ENTRY_PARTS:
+            self.entry[part] = dict(self.entry[part])
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **metrics) -> DataFrame:
+        """Store all rows of a table, by default as rows of the last load, and read them back."""
+        if LOAD_COL not in rows.columns:
+            rows = rows.withColumn(LOAD_COL, F.lit(self.entry["load_no"]))
+        if TABLE_KEYS.get(name) is not None:
+            rows = rows.withColumn(REPLACES, F.lit(False))
+        folder, self.seen = self.wh.store.write_base(rows, name, metrics, partition_by)
+        self.entry["bases"][name] = {"folder": folder, "load": self.entry["load_no"]}
+        self.entry["rows"][name], self.entry["replaced"][name] = self.seen["rows"], 0
+        self.entry["schemas"][name] = rows.drop(LOAD_COL).schema.jsonValue()
+        return self.wh.store.read_rows(name, self.entry).drop(LOAD_COL, REPLACES)
+
+    def switch(self, job: str | None = None) -> Warehouse:
+        """Commit the new tables; under another job name they become a version of their own beside the current one."""
+        store, job = self.wh.store, job or self.wh.job
+        entries = [self.entry] if job == self.wh.job else [*self.wh.log[:-1], self.entry]
+        for e in entries:
+            info = {k: v for k, v in e.items() if k not in ("load_no", "load_ts")}
+            store.commit(job, e["load_no"], to_ts(e["load_ts"]), **info)
+        return Warehouse(store, job)
+
+
+def fold(wh: Warehouse) -> None:
+    """Write those tables whole of which many rows have been replaced, so that readers need not look for them."""
+    if not wh.log:
+        return
+    last, rebuild = wh.log[-1], Rebuild(wh)
+    worn = [t for t in TABLE_ORDER if last["replaced"].get(t, 0) > FOLD_SHARE * last["rows"][t]]
+    for name in worn:
+        rebuild.write(name, read_table(wh.store, name, last))
+    if worn:
+        rebuild.switch()
+
+
+def full_refresh(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime,
+                 distinct_txns: DataFrame, job: str | None = None) -> Warehouse:
+    """Replace bronze, silver and fact transactions by ones built from whole sources with the gates off.
+
+    Both histories stay.  ``distinct_txns`` holds every dated transaction once (money parsed), so no step needs to
+    collapse repeats again.  Readers see the old tables until all three are written, and later loads go on from the new ones.
     """
-    dumps = read_source(spark, source_dir, "user_dumps")
-    staged = bronze.stage_users(bronze.dump_at(dumps, run_ts), run_ts)
-    path = f"{wh.store.root}/full_refresh/user_history"
-    silver.user_history(None, staged, run_ts).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    rebuild = Rebuild(wh)
+    newest = ts_text(F.max("transaction_date"))
+    staged = rebuild.write("bronze_transactions", bronze.stage_distinct_transactions(distinct_txns, run_ts), newest=newest)
+    rebuild.entry["txn_mark"] = rebuild.seen.get("newest")
+    codes = latest_codes(read_source(spark, source_dir, "mcc_ref"))
+    enriched = rebuild.write("silver_transactions", silver.enrich_transactions(staged, codes, run_ts, deduplicate=False))
+    rebuild.write(ID_TABLE, _id_rows(enriched), partition_by=[BLOCK_COL])
+    rebuild.write("fact_transactions", gold.fact_transactions(
+        enriched, wh.table("user_history"), wh.table("card_snapshot"), deduplicate=False), newest=newest)
+    rebuild.entry["fact_mark"] = rebuild.seen.get("newest")
+    return rebuild.switch(job)
+
+
+def reset_user_history(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts: dt.datetime,
+                       job: str | None = None) -> Warehouse:
+    """Replace the user history by one open version per user of the dump at ``run_ts``, and the user dimension with it."""
+    dump = bronze.dump_at(read_source(spark, source_dir, "user_dumps"), run_ts)
+    rebuild = Rebuild(wh)
+    history = rebuild.write("user_history", silver.user_history(None, bronze.stage_users(dump, run_ts), run_ts))
+    rebuild.write("dim_users", gold.dim_users(history))
+    return rebuild.switch(job)
 
 
 def latest_codes(mcc_ref: DataFrame) -> DataFrame:

@@ -56,11 +56,12 @@ def source_path(source_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw feed with its declared schema.
+    """Read one raw feed with its declared schema, from every file in its folder and the folders below.
 
     Dates, months and years are UTC throughout, so the session time zone is
     set to UTC here, before any job builds an expression on the feed.
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark.read.schema(source_schema(name)).parquet(source_path(source_dir, name))
+    return spark.read.schema(source_schema(name)).option("recursiveFileLookup", "true").parquet(
+        source_path(source_dir, name))
