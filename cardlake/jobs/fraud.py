@@ -127,16 +127,18 @@ def _fit_and_score(spark: SparkSession, source_dir: str, fitting_rows: int) -> N
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
                         stepSize=0.1, subsamplingRate=0.8, seed=SEED)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
     base = _folder(spark, source_dir)
-    model.write().overwrite().save(f"{base}/model")
-    model.transform(scored_in).select(
-        "id", "label", vector_to_array("probability")[1].alias("fraud_score"),
-    ).write.mode("overwrite").parquet(f"{base}/scores")
+    if known["n"]:
+        model = Pipeline(stages=[assembler, gbt]).fit(train)
+        model.write().overwrite().save(f"{base}/model")
+        scores = model.transform(scored_in).withColumn("fraud_score", vector_to_array("probability")[1])
+    else:  # nothing to learn from
+        scores = scored_in.withColumn("fraud_score", F.lit(prior))
+    scores.select("id", "label", "fraud_score").write.mode("overwrite").parquet(f"{base}/scores")
     test = spark.read.parquet(f"{base}/scores").where(F.col("label").isNotNull() & holdout)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
-                                        metricName="areaUnderROC").evaluate(test)
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("f")).first()
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
+                                        metricName="areaUnderROC").evaluate(test) if counts["n"] else float("nan")
     spark.createDataFrame([(float(auc), int(counts["n"]), int(counts["f"]))],
                           "holdout_auc double, holdout_rows bigint, holdout_fraud bigint") \
         .write.mode("overwrite").parquet(f"{base}/metrics")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.expressions import surrogate_key, ts_text
+from cardlake.operators.carried import carried_forward
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -127,6 +128,23 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, fact_key: str, hist
     return facts.join(h, cond, "left").drop(k, f, t)
 
 
+def latest_version_join(facts: DataFrame, history: DataFrame, fact_key: str, history_key: str,
+                        ts_col: str, take: Mapping[str, str]) -> DataFrame:
+    """The result of ``point_in_time_join`` for histories with very many versions per key.
+
+    Versions and facts of a key are read once in order of time, and the last version is carried forward to the facts
+    after it, so the cost grows with the rows of both sides and not with facts times versions.
+    """
+    names = dict(zip(take, (f"_take_{k}" for k in range(len(take)))))
+    starts = history.select(F.col(history_key).alias("_key"), F.col(VALID_FROM).alias("_at"), F.struct(
+        F.col(VALID_FROM).alias("_from"), F.col(VALID_TO).alias("_to"),
+        *[F.col(src).alias(names[out]) for out, src in take.items()]).alias("_version"))
+    rows = facts.withColumns({"_key": F.col(fact_key), "_at": F.col(ts_col)})
+    found = carried_forward(rows, starts, "_key", "_at", {"_version": F.max}, inclusive=True)
+    valid = F.col("_version._to").isNull() | (F.col(ts_col) < F.col("_version._to"))
+    return found.select(*facts.columns, *[F.when(valid, F.col(f"_version.{names[out]}")).alias(out) for out in take])
+
+
 def as_of(history: DataFrame, instant) -> DataFrame:
     """Versions valid at ``instant``: valid_from <= instant < valid_to (or open)."""
     ts = F.lit(instant).cast("timestamp")

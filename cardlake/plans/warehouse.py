@@ -69,11 +69,12 @@ class Warehouse:
 
     def load_at(self, ts: dt.datetime) -> int:
         """Number of the last load up to an instant (0 when there is none)."""
-        return sum(to_ts(e["load_ts"]) <= ts for e in self.log)
+        return max((e["load_no"] for e in self.log if to_ts(e["load_ts"]) <= ts), default=0)
 
     def table(self, name: str, load_no: int | None = None) -> DataFrame:
         """A table as it was after a load, the last one by default."""
-        return read_table(self.store, name, self.log[(load_no or self.last) - 1]).drop(LOAD_COL)
+        entry = next(e for e in self.log if e["load_no"] == (load_no or self.last))
+        return read_table(self.store, name, entry).drop(LOAD_COL)
 
     def facts_with_load_time(self) -> DataFrame:
         """The fact with ``loaded_at``, the time of the load that last wrote each row."""

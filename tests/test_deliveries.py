@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardlake.jobs import feed, monitoring
 from cardlake.operators.feed import distinct_transactions
-from cardlake.plans import warehouse as W
+from cardlake.plans import erasure, warehouse as W
 from cardlake.plans.store import TableStore
 from cardlake.plans.warehouse import FEEDS, JOB, run_warehouse
 from cardlake.sources import landing
@@ -120,6 +120,32 @@ def test_a_refresh_replaces_all_transaction_tables_at_once(spark, loaded, monkey
     assert refreshed.last == load and refreshed.table("fact_transactions", 4).count() == wh.table("fact_transactions", 4).count()
 
 
+def test_erased_users_leave_no_row(spark, loaded, monkeypatch):
+    source, root = loaded
+    wh = run_warehouse(spark, source, root=root)
+    owners = wh.table("silver_transactions").join(wh.table("user_history").withColumnRenamed("user_id_bk", "user_id"), "user_id", "left_semi")
+    gone = [r[0] for r in owners.select("user_id").distinct().orderBy("user_id").limit(3).collect()]
+    users = spark.createDataFrame([(i,) for i in [*gone, gone[0], -1]], "id long")
+    copy = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(erasure.TableStore, "commit", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            erasure.erase_users(wh, users, copy)
+    erased = erasure.erase_users(wh, users, copy)
+    for name in W.TABLE_ORDER:
+        before, after = wh.table(name), erased.table(name)
+        owner = erasure.OWNER.get(name)
+        if owner:
+            before = before.where(~F.col(owner).isin(gone) | F.col(owner).isNull())
+        elif name == "fact_transactions":
+            before = before.join(erased.table("silver_transactions"), "transaction_id", "left_semi")
+        assert after.count() == before.count() == erased.log[-1]["rows"][name]
+        assert after.exceptAll(before.select(after.columns)).count() == 0
+    assert erased.table("silver_transactions").count() < wh.table("silver_transactions").count()
+    nobody = erasure.erase_users(erased, users, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert nobody.log[-1]["rows"] == erased.log[-1]["rows"]
+
+
 def test_deliveries_between_and_before_the_usual_times_are_loaded(spark, data_root):
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in FEEDS:
@@ -151,6 +177,11 @@ def test_hard_csv_files_equal_the_csv_module(spark):
     assert got == {p: [row for row in csv.reader(io.StringIO(b, newline="")) if row][1:] for p, b in bodies.items()}
 
 
+def test_only_whole_quoted_fields_lose_their_quotes(spark):
+    files = spark.createDataFrame([("a.csv", 'x,y,z\n"a"b","a""b",""\n')], "path string, body string")
+    assert landing.parse_csv_files(files).first()["fields"] == ['"a"b"', 'a"b', ""]
+
+
 def test_results_of_two_sources_stay_readable(spark, data_root):
     small, large = (os.path.join(data_root, sf) for sf in ("sf0.001", "sf0.01"))
     first = feed.quarantine_invalid_transactions(spark, small)
