@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.text_arrays import (
-    LOWER_ASCII, lists, per_row, ragged, run_hashes, slices, span_hashes, text_buffer, window_hashes, word_spans,
+    LOWER_ASCII, lists, ragged, run_hashes, slices, span_hashes, text_buffer, window_hashes, word_spans,
 )
 
 WINDOW = 8
@@ -48,18 +48,18 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(span_hashes(raw, *word_spans(raw, offsets)))
 
 
-def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words with their values, the first one of each row, and the word each begins at (and the end).
+def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words with their values, the first one of each row, the word each begins at (and the end), and doubts.
 
     Punctuation around a word does not count, nor does the case of A-Z.  A word with a digit and no more than two
     letters is a number; a listed unit right after a number is a unit; a word with one leading
     capital inside a sentence is a name.  Names in a row ('Mary Ann') are one template word, and so are the
-    parts of a number ('5 000').
+    parts of a number ('5 000').  The last result marks words that may be names too: capitalised ones that open a sentence.
     """
     raw, offsets = text_buffer(column)
     starts, ends = word_spans(raw, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(1, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(1, np.int64), np.zeros(0, bool)
     spot = np.arange(len(raw))
     inner = _WORD_BYTE[raw]
     last = np.maximum.accumulate(np.where(inner, spot, -1))[ends - 1]
@@ -84,7 +84,8 @@ def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     unit = units[np.minimum(np.searchsorted(units, values), len(units) - 1)] == values
     unit[1:] &= number[:-1]
     unit[0] = False
-    name = (uppers == 1) & (raw[a] >= 65) & (raw[a] <= 90) & ~opens & (b - a > 1)
+    capital = (uppers == 1) & (raw[a] >= 65) & (raw[a] <= 90) & (b - a > 1)
+    name = capital & ~opens
     template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, values)))
     follows = np.zeros(len(a), bool)
     follows[1:] = (b[:-1] == ends[full][:-1]) & (a[1:] == starts[full][1:])
@@ -95,42 +96,46 @@ def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     edge = np.append(begin, len(a))
     size = np.diff(edge)
     values = np.where(size == 1, values[begin], run_hashes(values, begin, size))
-    return template[begin], values, np.searchsorted(begin, rows), edge
+    return template[begin], values, np.searchsorted(begin, rows), edge, (capital & opens & ~number & ~unit)[begin]
 
 
 def _windows(known: np.ndarray | None):
     """Template windows with their position, the words they span and the values behind their placeholders.
 
-    Windows in which most words are placeholders say too little and are left out.  ``known`` limits
+    Windows in which most words are placeholders say too little and are left out.  Where a sentence opens, nothing tells
+    a name from another word, so such windows come twice, with the word and with a name in its place.  ``known`` limits
     the output to windows that a benchmark item has.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
-                template, values, first, word = template_words(batch.column(1))
-                found = window_hashes(template, WINDOW)
-                row = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(found)]
-                start = np.arange(len(found))
-                slot = template <= NAME
-                slots = per_row(slot, np.arange(len(slot) + 1))
-                filled = np.concatenate(([0], np.cumsum(slots)))
-                use = (start + WINDOW <= first[row + 1]) & (2 * (filled[start + WINDOW] - filled[start]) <= WINDOW)
-                if known is not None and len(known):
-                    use &= known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
-                elif known is not None:
-                    use[:] = False
-                start = start[use]
-                inside = ragged(start, np.full(len(start), WINDOW))
-                mask = slot[inside]
-                counts = mask.reshape(-1, WINDOW).sum(axis=1)
-                before = word[first[row[use]]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row[use])), pa.array(found[use].view(np.int64)),
-                     pa.array(start - first[row[use]], pa.int32()), pa.array(word[start] - before, pa.int32()),
-                     pa.array(word[start + WINDOW] - before, pa.int32()),
-                     lists(np.tile(np.arange(WINDOW), len(start))[mask], counts, pa.int32()),
-                     lists(values[inside[mask]].view(np.int64), counts, pa.int64())],
-                    ["id", "window", "place", "begin", "end", "slot_places", "slots"])
+                template, values, first, word, doubtful = template_words(batch.column(1))
+                row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                doubts = np.concatenate(([0], np.cumsum(doubtful)))
+                for words in (template, np.where(doubtful, NAME, template)):
+                    found = window_hashes(words, WINDOW)
+                    start = np.arange(len(found))
+                    slot = words <= NAME
+                    filled = np.concatenate(([0], np.cumsum(slot)))
+                    use = (start + WINDOW <= first[row[start] + 1]) & (2 * (filled[start + WINDOW] - filled[start]) <= WINDOW)
+                    if words is not template:
+                        use &= doubts[start + WINDOW] > doubts[start]
+                    if known is not None and len(known):
+                        use &= known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
+                    elif known is not None:
+                        use[:] = False
+                    start = start[use]
+                    inside = ragged(start, np.full(len(start), WINDOW))
+                    mask = slot[inside]
+                    counts = mask.reshape(-1, WINDOW).sum(axis=1)
+                    before = word[first[row[start]]]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(row[start])), pa.array(found[use].view(np.int64)),
+                         pa.array(start - first[row[start]], pa.int32()), pa.array(word[start] - before, pa.int32()),
+                         pa.array(word[start + WINDOW] - before, pa.int32()),
+                         lists(np.tile(np.arange(WINDOW), len(start))[mask], counts, pa.int32()),
+                         lists(values[inside[mask]].view(np.int64), counts, pa.int64())],
+                        ["id", "window", "place", "begin", "end", "slot_places", "slots"])
     return run
 
 
@@ -289,7 +294,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     items = items.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"),
                          F.col("slots").alias("item_slots"))
     sizes = items.groupBy("item_id").agg(
-        F.count("*").cast("int").alias("item_windows"), (F.max("item_place") + WINDOW).alias("item_words"))
+        F.count_distinct("item_place").cast("int").alias("item_windows"), (F.max("item_place") + WINDOW).alias("item_words"))
     # A benchmark of bounded size also filters windows before they leave their task; a larger one only joins.
     small = items.count() <= MAX_FILTER
     known = None

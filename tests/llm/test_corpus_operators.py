@@ -140,6 +140,15 @@ def test_changed_numbers_and_names_are_caught(spark):
     assert got == {(1, 7): 0, (2, 7): 4}
 
 
+def test_renamed_people_at_the_start_of_sentences_are_caught(spark):
+    question = ("Natalia has 12 apples in her bag. Natalia gives 3 of them to a friend and eats 2 on the way. "
+                "How many apples does Natalia have left?")
+    other = question.replace("Natalia", "Maria").replace("12", "20").replace("3", "7").replace("2 on", "4 on")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    docs = frame(spark, [(1, other), (2, "A story. " + question), (3, "Maria has a bag. Peter gives it to a friend on the way.")])
+    assert {r["doc_id"] for r in contaminated_documents(docs, items).collect()} == {1, 2}
+
+
 def test_longer_names_and_numbers_do_not_hide_a_question(spark):
     question = ("On the first day of the spring market Ann sold 5 baskets of ripe cherries to her oldest neighbour "
                 "while the baker carried 9 trays of warm bread past the old town hall and counted all his coins twice")
