@@ -20,9 +20,8 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     """Bin of each piece.
 
     Bins stand in order of the room they have left and carry one bitmap of sources and one of duplicate
-    clusters.  From the tightest bin upwards the search takes the first without the piece's
-    source and cluster; if there is none, the tightest without its cluster (two copies never share
-    a bin); if there is none either, a new bin.  Null clusters conflict with nothing.
+    clusters.  From the tightest bin upwards the search goes on to the first one that holds neither the piece's
+    source nor its cluster; if there is none, a new bin opens.  Null sources and clusters conflict with nothing.
     """
     bits: dict = {}
     bit = lambda kind, value: 0 if value is None else 1 << bits.setdefault((kind, value), len(bits))
@@ -32,21 +31,15 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     place = [0] * len(sizes)
     for k in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         source, cluster = bit("source", sources[k]), bit("cluster", clusters[k])
-        chosen = -1
         for at in range(bisect_left(bins, (sizes[k], -1)), len(bins)):
             number = bins[at][1]
-            if seen_clusters[number] & cluster:
-                continue
-            if not seen_sources[number] & source:
-                chosen = at
+            if not (seen_sources[number] & source or seen_clusters[number] & cluster):
+                room, number = bins.pop(at)
                 break
-            chosen = at if chosen < 0 else chosen
-        if chosen < 0:
+        else:
             room, number = capacity, len(seen_sources)
             seen_sources.append(0)
             seen_clusters.append(0)
-        else:
-            room, number = bins.pop(chosen)
         insort(bins, (room - sizes[k], number))
         seen_sources[number] |= source
         seen_clusters[number] |= cluster
@@ -62,21 +55,22 @@ def _pack(capacity: int):
     return run
 
 
-def pack_documents(documents: DataFrame, capacity: int = 32_768) -> DataFrame:
+def pack_documents(documents: DataFrame, capacity: int = 32_768, cluster: str | None = None) -> DataFrame:
     """(doc_id, piece, offset, size, sequence): where each piece of each document goes.
 
     ``documents`` needs ``doc_id`` (unique long), ``text`` and ``source``; other columns are ignored.  Sizes are UTF-8
     bytes plus one for a separator after each piece.  A text longer than a sequence is cut into pieces
-    of ``capacity`` bytes; ``offset`` is where a piece starts.  Equal texts are duplicates of each other and never
-    share a sequence.  A null or empty text is one piece of size 1.  No sequence holds more than ``capacity``.
+    of ``capacity`` bytes; ``offset`` is where a piece starts.  No sequence holds more than ``capacity``, two pieces of one
+    source, or two of one duplicate cluster.  Clusters are equal texts, or the values of the column ``cluster``, such as the
+    groups that a near-duplicate search finds.  A null or empty text is one piece of size 1 and in no cluster of equal texts.
     """
     room = capacity - 1
     length = F.coalesce(F.octet_length("text"), F.lit(0))
     parts = F.greatest(F.lit(1), F.ceil(length / room)).cast("int")
     pieces = documents.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), length.alias("length"),
-        F.when(length > 0, F.xxhash64("text")).alias("cluster"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("piece"))
-    lots = max(1, -(-documents.count() // GROUP_PIECES))
+        (F.col(cluster) if cluster else F.when(length > 0, F.xxhash64("text"))).alias("cluster"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("piece"))
+    lots = max(1, -(-(documents.agg(F.sum(parts)).first()[0] or 0) // GROUP_PIECES))
     sized = pieces.select(
         "doc_id", "piece", (F.col("piece").cast("long") * room).alias("offset"), "source", "cluster",
         (F.least(F.lit(room), F.col("length") - F.col("piece") * room) + 1).cast("int").alias("size"),

@@ -3,7 +3,6 @@
 All texts are made up for these tests.
 """
 
-import hashlib
 import random
 import re
 from collections import Counter
@@ -19,7 +18,7 @@ from cardlake.llm.decontamination import contaminated_documents
 from cardlake.llm.language_mixture import identify_languages
 from cardlake.llm.license_scan import scan_licenses
 from cardlake.llm.near_dedup import near_duplicates
-from cardlake.llm.packing import pack_documents
+from cardlake.llm.packing import best_fit, pack_documents
 from cardlake.llm.quality_cascade import quality_verdicts
 from cardlake.llm.substring_dedup import without_repeats
 from cardlake.llm.toxicity import toxicity_scores
@@ -275,17 +274,45 @@ def test_loss_text_is_what_assistants_said(spark):
 
 
 
-def test_packing_places_every_byte_once(spark, texts):
-    rows = pack_documents(frame(spark, texts), capacity=4096).collect()
-    sizes, filled, held = Counter(), Counter(), {}
-    copies = {i: hashlib.md5((t or "").encode()).hexdigest() for i, t in texts}
+def test_best_fit_equals_a_search_over_all_bins():
+    rng = random.Random(8)
+    for _ in range(30):
+        pieces = [(rng.randint(1, 60), rng.choice("aabcdefgh") if rng.random() < 0.9 else None,
+                   rng.randint(0, 20) if rng.random() < 0.5 else None) for _ in range(80)]
+        bins, place = [], {}
+        for k in sorted(range(80), key=lambda i: (-pieces[i][0], i)):
+            size, source, cluster = pieces[k]
+            fits = [(100 - sum(pieces[i][0] for i in held), n) for n, held in enumerate(bins)
+                    if sum(pieces[i][0] for i in held) + size <= 100
+                    and not any(source is not None and pieces[i][1] == source or cluster is not None and pieces[i][2] == cluster
+                                for i in held)]
+            place[k] = min(fits)[1] if fits else len(bins)
+            bins += [] if fits else [[]]
+            bins[place[k]].append(k)
+        assert best_fit(*map(list, zip(*pieces)), 100) == [place[k] for k in range(80)]
+
+
+@pytest.mark.parametrize("cluster", [None, "n_chars"])
+def test_packing_places_every_byte_once_without_conflicts(spark, texts, cluster):
+    docs = frame(spark, texts).withColumn("n_chars", F.col("doc_id") % 7)
+    rows = pack_documents(docs, capacity=4096, cluster=cluster).collect()
+    sizes, filled, sources, clusters = Counter(), Counter(), {}, {}
+    text = {i: t or "" for i, t in texts}
     for r in rows:
+        i = r["doc_id"]
         assert r["offset"] == r["piece"] * 4095
-        sizes[r["doc_id"]] += r["size"] - 1
+        sizes[i] += r["size"] - 1
         filled[r["sequence"]] += r["size"]
-        held.setdefault(r["sequence"], []).append(copies[r["doc_id"]] if dict(texts)[r["doc_id"]] else r["doc_id"])
-    assert max(filled.values()) <= 4096 and sizes == Counter({i: len((t or "").encode()) for i, t in texts})
-    assert all(len(set(h)) == len(h) for h in held.values())
+        sources.setdefault(r["sequence"], []).append(i % 3)
+        clusters.setdefault(r["sequence"], []).append(i % 7 if cluster else text[i] or i)
+    assert max(filled.values()) <= 4096 and sizes == Counter({i: len(t.encode()) for i, t in text.items()})
+    assert all(len(set(held)) == len(held) for kind in (sources, clusters) for held in kind.values())
+
+
+def test_groups_are_bounded_by_pieces(spark):
+    docs = frame(spark, [(i, "a" * 400_000) for i in range(40)])
+    rows = pack_documents(docs, capacity=101).groupBy((F.col("sequence") / (1 << 20)).cast("int")).count().collect()
+    assert sum(r["count"] for r in rows) == 160_000 and max(r["count"] for r in rows) < 2600
 
 
 def test_shards_are_balanced_and_gapless(spark, texts):
