@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from cardlake.llm.components import look_up, stored
 from cardlake.llm.fm_index import FmIndex
-from cardlake.llm.text_arrays import Words, by_row, lists, ragged, run_hashes, slices, window_hashes
+from cardlake.llm.text_arrays import Words, by_row, digests, lists, ragged, run_hashes, slices, window_hashes
 
 ANCHOR = 8
 SHARD_WORDS = 1 << 16
@@ -60,7 +60,7 @@ def anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _profiles(window: int):
-    """Per text: word count, hash of the word sequence, distinct anchors, whether one recurs inside."""
+    """Per text: word count, digest of the word sequence, distinct anchors, whether one recurs inside."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
@@ -70,9 +70,9 @@ def _profiles(window: int):
                 recurs = np.bincount(row[shared], minlength=len(words)) > 0
                 row, anchor = row[distinct], anchor[distinct]
                 counts, first = words.counts(), words.first[:-1]
-                digests = [run_hashes(words.hashes ^ np.uint64(salt), first, counts) for salt in (0, 0x5DEECE66D)]
+                halves = digests(words.hashes, first, counts).view(np.int64).T
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(counts, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests),
+                    [batch.column(0), pa.array(counts, pa.int64()), *(pa.array(h) for h in halves),
                      lists(anchor.view(np.int64), np.bincount(row, minlength=len(words)), pa.int64()),
                      pa.array(recurs)], ["doc_id", "n_words", "h1", "h2", "anchors", "recurs"])
     return run

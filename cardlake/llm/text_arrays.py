@@ -8,12 +8,15 @@ falls inside a character.  Hashes are 64 bits wide and depend on the word alone.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
+# Sums of powers modulo 2**64 can collide for crafted sequences of about 1,000 items; longer ones get a digest instead.
+LONG_RUN = 512
 GAP = np.zeros(256, dtype=bool)
 GAP[[9, 10, 11, 12, 13, 32]] = True
 IDENTITY = np.arange(256, dtype=np.uint8)
@@ -95,9 +98,19 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         a, b = starts[at:to] - low, ends[at:to] - low
         out[at:to] = mix((sums[b] - sums[a]) * down[a])
         at = to
+    for k in np.flatnonzero(ends - starts > LONG_RUN):
+        out[k] = digests(table[raw[starts[k]: ends[k]]], np.zeros(1, np.int64), np.array([ends[k] - starts[k]]))[0, 0]
     return out
 
 
+def digests(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Two 64-bit halves of a cryptographic digest of every run of values."""
+    raw, width = memoryview(values.tobytes()), values.itemsize
+    found = b"".join(hashlib.blake2b(raw[a * width: b * width], digest_size=16).digest()
+                     for a, b in zip(starts.tolist(), (starts + counts).tolist()))
+    return np.frombuffer(found, np.uint64).reshape(-1, 2)
+
+
 class Words:
     """The words of a batch of texts: spans, hashes and the first word of each row."""
 
@@ -154,7 +167,7 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Hash of the word sequence of every run of words (runs may overlap)."""
+    """Hash of the word sequence of every run of words (runs may overlap and are short: see ``LONG_RUN``)."""
     up, down = _power_tables(max(len(words), PIECE_BYTES))
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(mix(words ^ _STEP) * up[: len(words)], out=sums[1:])

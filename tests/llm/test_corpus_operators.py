@@ -93,6 +93,28 @@ def test_repeated_passages_equal_brute_force(spark, texts, window):
     assert got == expected
 
 
+def test_texts_without_words_have_no_repeats(spark):
+    got = without_repeats(frame(spark, [(1, None), (2, ""), (3, " \n")]).coalesce(1), joined=True).collect()
+    assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in got} == {i: ("", 0, 0) for i in (1, 2, 3)}
+
+
+def test_sequences_crafted_to_collide_are_not_repeats(spark):
+    """Swapping both words of this sequence leaves sums of powers modulo 2**64 unchanged."""
+    order = [bin(k).count("1") % 2 for k in range(4096)]
+    texts = [gap.join(("a", "b")[k ^ swap] for k in order) for gap in (" ", "") for swap in (0, 1)]
+    docs = frame(spark, enumerate([*texts[:2], *(f"{t} " * 60 for t in texts[2:])]))
+    seen, removed = set(), {}
+    for i, text in [(r["doc_id"], r["text"].split()) for r in docs.orderBy("doc_id").collect()]:
+        gone = set()
+        for k in range(len(text) - 49):
+            run = tuple(text[k: k + 50])
+            gone |= set(range(k, k + 50)) if run in seen else set()
+            seen.add(run)
+        removed[i] = len(gone)
+    assert removed[3] < 60
+    assert {r["doc_id"]: r["n_removed"] for r in without_repeats(docs, 50).collect()} == removed
+
+
 def test_repeats_keep_white_space_and_columns(spark):
     first = " ".join(f"w{k}" for k in range(30))
     docs = frame(spark, [(1, first), (2, "one\n\ntwo  " + first + "\nthree\n")])
