@@ -20,7 +20,14 @@ TEMPLATES = (
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3"),
     ("BSD-3-Clause", "Licensed under the BSD License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution License"),
@@ -61,6 +68,10 @@ COMMENT_MARK = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)?[ \t\r]*"
 NOTICE_CHARS = 2000
 TRIGGER = r"(?i)licen[cs]e|permission|redistribution|public domain|spdx"
 LICENSE_FILE = r"(?i)^(licen[cs]es?|copying|unlicense|notice)([.-].*)?$"
+# A notice file says who holds the rights; unlike the others it need not hold a licence.
+NOTICE_FILE = r"(?i)^notice([.-].*)?$"
+# The text of the first licence is the beginning of the second, which counts if its further clause is there too.
+LONGER_LICENSE = ("BSD-2-Clause", "BSD-3-Clause")
 MIN_COSINE = 0.6
 
 
@@ -114,6 +125,23 @@ def _match(notice: Column) -> Column:
         _closest_template(notice))
 
 
+def _with_own_license(files: DataFrame) -> DataFrame:
+    """``files`` with ``_own``, the (cosine, license) that a file states itself, and its folder ``_dir``."""
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(TRIGGER))
+    # An item of a list is a paragraph of its own.
+    paragraphs = F.filter(F.split(F.regexp_replace("text", COMMENT_MARK, ""), r"\n\n+|\n(?=\(?[0-9][.)] |[*-] |Neither )"), lambda part: (
+        F.length(part) <= NOTICE_CHARS) & part.contains("\n") & part.rlike(TRIGGER))
+    found = F.filter(F.transform("_notices", lambda notice: F.struct(_match(notice).alias("match"), F.length(notice).alias("size"))),
+                     lambda notice: notice["match"]["cosine"] >= MIN_COSINE)
+    shorter, longer = LONGER_LICENSE
+    further = F.filter("_found", lambda notice: notice["match"]["license"] == longer)
+    best = F.array_max("_found")
+    best = F.when((best["match"]["license"] == shorter) & (F.size(further) > 0), F.array_max(further)).otherwise(best)
+    return (files.withColumn("_notices", F.when(F.col("text").rlike(TRIGGER), F.concat(lines, paragraphs)))
+            .withColumn("_found", found).withColumn("_own", best["match"])
+            .withColumn("_dir", F.regexp_replace("path", "/?[^/]*$", "")).drop("_notices", "_found"))
+
+
 def scan_licenses(files: DataFrame) -> DataFrame:
     """(path, license, cosine, origin) for every row of ``files`` (path, text); other columns are passed on.
 
@@ -121,28 +149,23 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     compared with the templates by TF-IDF cosine; the nearest template of at least ``MIN_COSINE`` counts (``origin``
     'header').  An SPDX identifier counts as written.  A file named like a licence licenses its
     directory: files below it without a notice inherit from their nearest such ancestor (``origin`` 'inherited'),
-    ties going to the higher cosine, then the name.  Others, null and empty texts included, get nulls.  Null paths inherit nothing.
+    ties going to the higher cosine, then the name.  A licence file whose licence is unknown ends inheritance from above.
+    Others, null and empty texts included, get nulls.  Null paths inherit nothing.
     """
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(TRIGGER))
-    paragraphs = F.filter(F.split(F.regexp_replace("text", COMMENT_MARK, ""), "\n\n+"), lambda part: (
-        F.length(part) <= NOTICE_CHARS) & part.contains("\n") & part.rlike(TRIGGER))
-    scored = files.withColumn("_notices", F.when(F.col("text").rlike(TRIGGER), F.concat(lines, paragraphs))).withColumn(
-        "_best", F.array_max(F.transform("_notices", lambda notice: F.struct(
-            _match(notice).alias("match"), F.length(notice).alias("size")))))
-    own = F.when(F.col("_best.match.cosine") >= MIN_COSINE, F.col("_best.match"))
-    scored = scored.withColumn("_own", own).withColumn("_dir", F.regexp_replace("path", "/?[^/]*$", ""))
+    scored = _with_own_license(files)
     name = F.regexp_extract("path", "[^/]*$", 0)
-    licensing = scored.where(F.col("_own").isNotNull() & F.col("_dir").isNotNull() & name.rlike(LICENSE_FILE))
-    granted = licensing.groupBy(F.col("_dir").alias("_above")).agg(F.max("_own").alias("_grant"))
+    licensing = _with_own_license(files.select("path", "text").where(F.col("path").isNotNull() & name.rlike(LICENSE_FILE)))
+    granted = (licensing.where(F.col("_own").isNotNull() | ~name.rlike(NOTICE_FILE))
+               .groupBy(F.col("_dir").alias("_above")).agg(F.max("_own").alias("_grant")))
 
+    folders = files.select(F.regexp_replace("path", "/?[^/]*$", "").alias("_dir")).where("_dir is not null").distinct()
     steps = F.split(F.col("_dir"), "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.struct(
         n.alias("depth"), F.array_join(F.slice(steps, F.lit(1), n), "/").alias("_above")))
-    folders = scored.select("_dir").where("_dir is not null").distinct().select("_dir", F.inline(above))
-    nearest = (folders.join(granted, "_above").groupBy("_dir")
+    nearest = (folders.select("_dir", F.inline(above)).join(granted, "_above").groupBy("_dir")
                .agg(F.max_by("_grant", "depth").alias("_grant")))
     given = F.coalesce("_own", "_grant")
     return (scored.join(nearest, "_dir", "left")
             .withColumn("license", given["license"]).withColumn("cosine", F.round(given["cosine"], 6))
             .withColumn("origin", F.when(F.col("_own").isNotNull(), "header").when(given.isNotNull(), "inherited"))
-            .drop("text", "_notices", "_best", "_own", "_dir", "_grant"))
+            .drop("text", "_own", "_dir", "_grant"))

@@ -216,6 +216,47 @@ def test_licences_come_from_headers_and_nearest_folder(spark):
         "a/own.txt": ("Apache-2.0", "header"), "q.txt": (None, None), None: (None, None)}
 
 
+BSD = """Copyright (c) 2020, Some Body
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+{gap}1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+{gap}2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{third}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+THIRD = """{gap}3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_licence_files_get_their_own_licence(spark):
+    mpl = ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions\n\n1.12. \"Secondary License\"\n"
+           "    means either the GNU General Public License, Version 2.0, the GNU\n    Lesser General Public License, Version 2.1, the GNU "
+           "Affero General\n    Public License, Version 3.0, or any later versions of those\n    licenses.\n")
+    apache = "                                 Apache License\n                           Version 2.0, January 2004\n\n1. Definitions.\n"
+    texts = {"MPL-2.0": mpl, "Apache-2.0": apache}
+    rows = [(f"{name}/LICENSE.txt", text, name) for name, text in texts.items()]
+    for gap in ("", "\n"):
+        rows += [(f"two{len(gap)}/LICENSE", BSD.format(gap=gap, third=""), "BSD-2-Clause"),
+                 (f"three{len(gap)}/LICENSE", BSD.format(gap=gap, third=THIRD.format(gap=gap)), "BSD-3-Clause")]
+    got = {r["path"]: r["license"] for r in scan_licenses(
+        spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()}
+    assert got == {path: name for path, _, name in rows}
+
+
+def test_an_unknown_licence_file_ends_inheritance(spark):
+    files = spark.createDataFrame([
+        ("LICENSE", "Released under the MIT License."), ("a.txt", "x"), ("own/LICENSE", "All rights reserved by the owner."),
+        ("own/deep/b.txt", "x"), ("said/NOTICE", "This product holds parts by others."), ("said/c.txt", "x")], "path string, text string")
+    got = {r["path"]: r["license"] for r in scan_licenses(files).collect()}
+    assert got == {"LICENSE": "MIT", "a.txt": "MIT", "own/LICENSE": None, "own/deep/b.txt": None, "said/NOTICE": "MIT", "said/c.txt": "MIT"}
+
+
 def test_a_short_text_with_a_notice_licenses_itself_alone(spark):
     files = spark.createDataFrame([("a/1.txt", "Released under the MIT License."), ("a/2.txt", "text")], "path string, text string")
     got = {r["path"]: r["license"] for r in scan_licenses(files).collect()}
