@@ -80,6 +80,31 @@ def test_features_equal_plain_python(spark, feed):
         assert got.is_fraud == labels.get(i)
 
 
+@pytest.mark.parametrize("crowded", [2, 10, 1000])
+def test_crowded_keys_are_cut_into_buckets_without_loss(spark, crowded):
+    rng = random.Random(3)
+    at = lambda: rng.choice([None, *[START + dt.timedelta(hours=rng.randrange(24 * 400)) for _ in range(9)]])
+    asks = [(i, rng.choice([None, 1, 1, 1, 2, 3, 4]), at()) for i in range(200)]
+    past = [(rng.choice([None, 1, 1, 1, 2, 3]), at(), rng.randrange(9)) for _ in range(60)]
+    rows, events = spark.createDataFrame(asks, "i int, k long, at timestamp"), spark.createDataFrame(past, "k long, at timestamp, v int")
+    for inclusive in (False, True):
+        found = carried_forward(rows, events, "k", "at", {"v": F.sum}, inclusive=inclusive, crowded=crowded)
+        expected = {}
+        for i, k, t in asks:
+            seen = [v for key, time, v in past if None not in (k, t, key, time) and key == k and (time < t or inclusive and time == t)]
+            expected[i] = sum(seen) if seen else None
+        assert sorted((r.i, r.v) for r in found.collect()) == sorted(expected.items())
+
+
+def test_features_read_the_transactions_a_few_times_only(spark, feed):
+    """Steps build on each other; none may compute those before it again."""
+    txns = spark.createDataFrame([tuple(r.get(c) for c in source_schema("card_txns").names) for r in feed[0]], source_schema("card_txns"))
+    history = spark.createDataFrame([], "user_id_bk long, valid_from timestamp, valid_to timestamp, credit_score int, yearly_income double")
+    flags = spark.createDataFrame([], source_schema("fraud_flags"))
+    plan = training.fraud_features(txns, flags, history)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window ") < 20
+
+
 def test_nothing_carried_from_an_empty_past(spark):
     rows = spark.createDataFrame([(1, START), (None, START)], "k long, at timestamp")
     found = carried_forward(rows, rows.limit(0).withColumn("v", F.lit(1)), "k", "at", {"v": F.sum})
