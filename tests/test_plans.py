@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.jobs import feed, warehouse
+from cardlake.operators.feed import distinct_transactions
+from cardlake.operators.incremental import dedupe_keys
+from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
+from cardlake.streaming.batches import BatchTable
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
 
@@ -55,3 +59,19 @@ def test_scan_prunes_columns(spark, sf_dir):
     text = plan_text(feed.approx_distinct_cards_per_merchant(spark, sf_dir))
     schema = text.split("ReadSchema:")[1].split("\n")[0]
     assert "merchant_id" in schema and "card_id" in schema and "amount" not in schema
+
+
+@pytest.mark.parametrize("collapse", [
+    distinct_transactions, lambda txns: dedupe_keys(txns, "id"), lambda txns: latest_per_key(txns, "id", "landed_at")])
+def test_copies_are_collapsed_only_after_rows_are_dealt_by_key(spark, sf_dir, collapse):
+    """An aggregate before the shuffle would sort all that a task reads, and spill it on large feeds."""
+    plan = plan_text(collapse(read_source(spark, sf_dir, "card_txns")))
+    above, below = plan.split("Exchange ", 1)
+    assert "Aggregate" in above and "Aggregate" not in below and "Exchange " not in below
+
+
+def test_batches_hold_one_file_per_small_partition(spark, tmp_path):
+    rows = spark.range(0, 1000, numPartitions=8).withColumn("month", F.col("id") % 3)
+    BatchTable(spark, str(tmp_path)).write(rows, 1, partition_by="month")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 1000
