@@ -31,7 +31,12 @@ class BatchTable:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
-        """Replace the folder of ``batch_id`` with ``df`` (optionally partitioned inside it)."""
+        """Replace the folder of ``batch_id`` with ``df`` (optionally partitioned inside it).
+
+        Rows of one inner partition go to one task, or to a few if they are many; else every task would write a file into each.
+        """
+        if partition_by:
+            df = df.hint("rebalance", F.col(partition_by))
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)

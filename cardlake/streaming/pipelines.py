@@ -67,7 +67,7 @@ def new_distinct_transactions(batch: DataFrame, seen: DataFrame | None) -> DataF
     """
     rows = distinct_transactions(batch)
     if seen is not None:
-        months = [r[0] for r in rows.select(_month("date")).distinct().collect()]
+        months = [r[0] for r in batch.where("date is not null").select(_month("date")).distinct().collect()]
         recent = seen.where(F.col(MONTH_COL).isin(months)).select(F.col("transaction_id").alias("id"))
         rows = rows.join(recent, "id", "left_anti")
     return rows
@@ -131,12 +131,14 @@ def stream_daily_spend(spark: SparkSession, arrivals: str, out_path: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = ids.before(batch_id)
         fresh = new_distinct_transactions(batch, seen)
-        fresh = fresh.select(F.col("id").alias("transaction_id"), "merchant_id", "date", "amount")
+        # Kept for the length of the batch, since both tables below are written from it.
+        fresh = fresh.select(F.col("id").alias("transaction_id"), "merchant_id", "date", "amount").persist()
         ids.write(fresh.select("transaction_id", _month("date").alias(MONTH_COL)), batch_id, partition_by=MONTH_COL)
         partials.write(fresh.groupBy("merchant_id", F.to_date("date").alias("day")).agg(
             F.count(F.lit(1)).alias("txns"),
             F.sum(F.col("amount").cast("decimal(18,2)")).alias("spend"),
             F.count_if(F.col("amount") < 0).alias("refunds")), batch_id)
+        fresh.unpersist()
 
     run_available(read_arrivals(spark, arrivals, source_schema("card_txns")), handle, checkpoint)
     parts = partials.read()
