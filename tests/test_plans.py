@@ -10,6 +10,7 @@ from cardlake.operators.feed import distinct_transactions
 from cardlake.operators.incremental import dedupe_keys
 from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze
+from cardlake.plans.warehouse import _once_per_id
 from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
 from cardlake.streaming.batches import BatchTable
 
@@ -70,6 +71,20 @@ def test_copies_are_collapsed_only_after_rows_are_dealt_by_key(spark, sf_dir, co
     assert "Aggregate" in above and "Aggregate" not in below and "Exchange " not in below
 
 
+def test_a_load_deals_out_only_copied_transactions_by_id(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d"), (None, "d")], "transaction_id bigint, city string")
+    marked = spark.createDataFrame([(2, True, False), (3, False, True), (None, True, False)],
+                                   "transaction_id bigint, copied boolean, replaces boolean").persist()
+    marked.count()
+    out = _once_per_id(rows, marked)
+    assert {(r.transaction_id, r.city, r.replaces) for r in out.collect()} == {
+        (1, "a", False), (2, "b", False), (3, "c", True), (None, "d", False)} and out.count() == 4
+    branches = plan_text(out).split("Union\n")[1].splitlines()
+    single = [line for line in branches if line.lstrip().startswith(":")]
+    assert single and not any("Exchange hashpartitioning" in line for line in single)
+    assert any("Exchange hashpartitioning" in line for line in branches)
+
+
 def test_batches_hold_one_file_per_small_partition(spark, tmp_path):
     rows = spark.range(0, 1000, numPartitions=8).withColumn("month", F.col("id") % 3)
     BatchTable(spark, str(tmp_path)).write(rows, 1, partition_by="month")
