@@ -62,6 +62,12 @@ def test_scan_prunes_columns(spark, sf_dir):
     assert "merchant_id" in schema and "card_id" in schema and "amount" not in schema
 
 
+def test_daily_active_cards_deal_out_only_what_they_count(spark, sf_dir):
+    text = plan_text(feed.approx_daily_active_cards(spark, sf_dir))
+    schema = text.split("ReadSchema:")[1].split("\n")[0]
+    assert "card_id" in schema and "landed_at" in schema and "merchant" not in schema and "amount" not in schema
+
+
 @pytest.mark.parametrize("collapse", [
     distinct_transactions, lambda txns: dedupe_keys(txns, "id"), lambda txns: latest_per_key(txns, "id", "landed_at")])
 def test_copies_are_collapsed_only_after_rows_are_dealt_by_key(spark, sf_dir, collapse):
