@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.jobs import feed, warehouse
+from cardlake.jobs import feed, fraud, warehouse
 from cardlake.operators.feed import distinct_transactions
 from cardlake.operators.incremental import dedupe_keys
+from cardlake.operators.joins import lookup_join
 from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze
 from cardlake.plans.warehouse import _once_per_id
@@ -96,3 +97,12 @@ def test_batches_hold_one_file_per_small_partition(spark, tmp_path):
     BatchTable(spark, str(tmp_path)).write(rows, 1, partition_by="month")
     assert len(list(tmp_path.rglob("*.parquet"))) == 3
     assert spark.read.parquet(str(tmp_path)).count() == 1000
+
+
+def test_fraud_rates_of_codes_are_sent_to_the_transactions(spark):
+    train = spark.range(5_000_000).select((F.col("id") % 5).cast("int").alias("mcc"), (F.col("id") % 2).cast("double").alias("label"))
+    rates = fraud.code_rates(train, 0.5)
+    rows = lookup_join(spark.range(5_000_000).select(F.col("id").cast("int").alias("mcc")), rates, "mcc")
+    assert "BroadcastHashJoin" in plan_text(rows) and "SortMergeJoin" not in plan_text(rows)
+    assert {r.mcc: round(r.mcc_rate, 6) for r in rates.collect()} == dict.fromkeys(range(5), 0.5)
+    rates.unpersist()
