@@ -40,7 +40,7 @@ class BatchTable:
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)
-        w.parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+        w.parquet(f"{self.path}/{BATCH_COL}={batch_id}", compression="zstd")
 
     def _all(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):

@@ -73,21 +73,29 @@ def new_distinct_transactions(batch: DataFrame, seen: DataFrame | None) -> DataF
     return rows
 
 
+def fact_inputs(batch: DataFrame) -> DataFrame:
+    """What facts need of a micro-batch, texts already turned into flags; a batch is read whole, so nothing else drops the rest."""
+    return batch.select("id", "date", "client_id", "card_id", "amount", "mcc", "landed_at",
+                        is_online("merchant_city").alias("is_online"), has_error("errors").alias("has_error"))
+
+
 def facts_for(rows: DataFrame, codes: DataFrame, user_history: DataFrame, card_history: DataFrame) -> DataFrame:
-    """Fact rows of distinct transactions: category, flags and the versions valid at their date."""
-    enriched = lookup_join(rows, codes, "mcc")
-    txns = enriched.select(
+    """Fact rows of distinct transactions (columns of ``fact_inputs``): category and the versions valid at their date.
+
+    Descriptions come last, so that they are not shuffled with the rows by user and by card.
+    """
+    txns = rows.select(
         F.col("id").alias("transaction_id"), F.col("date").alias("transaction_date"),
-        F.col("client_id").alias("user_id"), "card_id", "amount", "mcc_description",
-        is_online("merchant_city").alias("is_online"), has_error("errors").alias("has_error"))
+        F.col("client_id").alias("user_id"), "card_id", "amount", "mcc", "is_online", "has_error")
     u = point_in_time_join(txns, user_history, "user_id", "user_id_bk", "transaction_date",
                            {"user_id_sk": "user_id_sk", "user_credit_score_at_txn": "credit_score",
                             "user_income_at_txn": "yearly_income"}, prefix="_u")
     c = point_in_time_join(u, card_history, "card_id", "card_id_bk", "transaction_date",
                            {"card_id_sk": "card_id_sk", "card_compromised_at_txn": "card_on_dark_web"},
                            prefix="_c")
-    return c.select(*STREAM_FACT_COLUMNS[:-1],
-                    is_suspicious_high_amount("amount", "user_income_at_txn").alias("is_suspicious_high_amount"))
+    return lookup_join(c, codes, "mcc").select(
+        *STREAM_FACT_COLUMNS[:-1],
+        is_suspicious_high_amount("amount", "user_income_at_txn").alias("is_suspicious_high_amount"))
 
 
 def stream_facts(spark: SparkSession, arrivals: str, codes: DataFrame, user_history: DataFrame,
@@ -101,7 +109,7 @@ def stream_facts(spark: SparkSession, arrivals: str, codes: DataFrame, user_hist
     facts = BatchTable(spark, out_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_distinct_transactions(batch, facts.before(batch_id))
+        fresh = new_distinct_transactions(fact_inputs(batch), facts.before(batch_id))
         out = facts_for(fresh, codes, user_history, card_history).withColumn(MONTH_COL, _month("transaction_date"))
         facts.write(out, batch_id, partition_by=MONTH_COL)
 
@@ -114,7 +122,7 @@ def stream_facts(spark: SparkSession, arrivals: str, codes: DataFrame, user_hist
 
 def facts_schema(spark, codes, user_history, card_history):
     empty = spark.createDataFrame([], source_schema("card_txns"))
-    return facts_for(distinct_transactions(empty), codes, user_history, card_history).schema
+    return facts_for(distinct_transactions(fact_inputs(empty)), codes, user_history, card_history).schema
 
 
 # ---- daily merchant spend
@@ -130,7 +138,7 @@ def stream_daily_spend(spark: SparkSession, arrivals: str, out_path: str, checkp
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = ids.before(batch_id)
-        fresh = new_distinct_transactions(batch, seen)
+        fresh = new_distinct_transactions(batch.select("id", "date", "merchant_id", "amount", "landed_at"), seen)
         # Kept for the length of the batch, since both tables below are written from it.
         fresh = fresh.select(F.col("id").alias("transaction_id"), "merchant_id", "date", "amount").persist()
         ids.write(fresh.select("transaction_id", _month("date").alias(MONTH_COL)), batch_id, partition_by=MONTH_COL)

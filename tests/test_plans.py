@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from cardlake.operators.joins import lookup_join
 from cardlake.operators.latest import latest_per_key
 from cardlake.plans import bronze
 from cardlake.plans.warehouse import _once_per_id
-from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source
+from cardlake.sources.tables import DEFAULT_LOAD_TIMES, read_source, source_schema
+from cardlake.streaming import pipelines
 from cardlake.streaming.batches import BatchTable
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
@@ -99,6 +102,27 @@ def test_batches_hold_one_file_per_small_partition(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 1000
 
 
+def test_streams_deal_out_only_the_columns_they_use(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2019, 5, 1, tzinfo=dt.timezone.utc)
+    row = (1, day, 7, 8, "$90.00", "Swipe Transaction", 5, "ONLINE", None, None, 5411, "Bad PIN", day)
+    spark.createDataFrame([row], source_schema("card_txns")).write.parquet(f"{tmp_path}/in/arrival=1")
+    codes = spark.createDataFrame([(5411, "grocery")], "mcc int, mcc_description string")
+    users = spark.createDataFrame([(7, day, None, "u", 700, 1000.0)], "user_id_bk bigint, valid_from timestamp, "
+                                  "valid_to timestamp, user_id_sk string, credit_score int, yearly_income double")
+    cards = spark.createDataFrame([(8, day, None, "c", False)], "card_id_bk bigint, valid_from timestamp, "
+                                  "valid_to timestamp, card_id_sk string, card_on_dark_web boolean")
+    dealt, find = [], pipelines.new_distinct_transactions
+    monkeypatch.setattr(pipelines, "new_distinct_transactions", lambda batch, seen: dealt.append(set(batch.columns)) or find(batch, seen))
+    arrivals = f"{tmp_path}/in/arrival=*"
+    facts = pipelines.stream_facts(spark, arrivals, codes, users, cards, f"{tmp_path}/facts", f"{tmp_path}/facts-done")
+    spend = pipelines.stream_daily_spend(spark, arrivals, f"{tmp_path}/spend", f"{tmp_path}/spend-done")
+    assert [tuple(r) for r in facts.drop("transaction_date").collect()] == [
+        (1, 90.0, True, True, "grocery", "u", 700, 1000.0, "c", False, True)]
+    assert [tuple(r) for r in spend.collect()] == [(5, day.date(), 1, 90.0, 0)]
+    assert dealt == [{"id", "date", "client_id", "card_id", "amount", "mcc", "landed_at", "is_online", "has_error"},
+                     {"id", "date", "merchant_id", "amount", "landed_at"}]
+
+
 def test_fraud_rates_of_codes_are_sent_to_the_transactions(spark):
     train = spark.range(5_000_000).select((F.col("id") % 5).cast("int").alias("mcc"), (F.col("id") % 2).cast("double").alias("label"))
     rates = fraud.code_rates(train, 0.5)
