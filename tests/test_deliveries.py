@@ -78,6 +78,15 @@ def test_a_repeated_load_that_replaces_nothing_loses_nothing(spark, loaded):
     assert again.log[-1]["rows"]["fact_transactions"] == len(rows)
 
 
+def test_a_load_that_changes_many_versions_leaves_none_to_look_for(spark, loaded):
+    source, root = loaded
+    wh = run_warehouse(spark, source, root=root)
+    history = wh.table("user_history", 2)
+    assert "Join" not in history._jdf.queryExecution().executedPlan().toString()
+    assert history.count() == wh.log[1]["rows"]["user_history"] > wh.log[0]["rows"]["user_history"]
+    assert history.count() == history.select("user_id_sk").distinct().count()
+
+
 def test_a_small_load_reads_and_writes_little(spark, loaded, monkeypatch):
     source, root = loaded
     before = run_warehouse(spark, source, root=root)

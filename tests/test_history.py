@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cardlake.operators.history import point_in_time_join
+from cardlake.operators.history import point_in_time_join, version_key
 from cardlake.operators.incremental import after_high_water, from_high_water
-from cardlake.plans import bronze, silver
+from cardlake.plans import bronze, gold, silver
 from cardlake.sources.tables import source_schema
 
 T1, T2, T3 = (dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (2016, 2017, 2018))
@@ -103,6 +103,30 @@ def test_point_in_time_edges(spark):
     assert [r.sk for r in out] == [None, "v1", "v2"]
 
 
+def test_facts_meet_the_versions_of_their_user_and_card_in_one_join(spark):
+    """Same versions as by joining users and then cards, also for missing ids, gaps and pairs seen once."""
+    def history(entity, columns):
+        rows = [(1, T1, T2), (1, T2, None), (2, T1, T2), (3, T2, None)]
+        versions = spark.createDataFrame(rows, f"{entity}_id_bk long, valid_from timestamp, valid_to timestamp")
+        return versions.withColumns({f"{entity}_id_sk": version_key(f"{entity}_id_bk", "valid_from"), **columns})
+
+    year = F.year("valid_from")
+    users = history("user", {"credit_score": year, "yearly_income": year * 1.0, "total_debt": year * 2.0})
+    cards = history("card", {"card_brand": year.cast("string"), "card_type": F.lit("Debit"), "card_on_dark_web": F.lit(False)})
+    ids, times = (None, 1, 2, 3, 4), (T1 - dt.timedelta(days=1), T1, T2 - dt.timedelta(days=1), T2, T2 + dt.timedelta(days=1))
+    rows = [(u, c, t) for u in ids for c in ids for t in times]
+    txns = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)],
+                                 "transaction_id long, user_id long, card_id long, transaction_date timestamp").selectExpr(
+        "*", "5.0D amount", "false is_online", "false has_error", "'a' mcc_description", "'b' merchant_city", "'c' merchant_state")
+    taken = ["transaction_id", *gold.USER_VERSION_TAKE, *gold.CARD_VERSION_TAKE]
+    for mark in (None, T1, T2):
+        pairs = gold.pair_versions(txns, users, cards, mark)
+        facts = gold.fact_transactions(txns, spark.createDataFrame(pairs.collect(), pairs.schema), mark, deduplicate=False)
+        plain = gold.join_versions(txns if mark is None else txns.where(F.col("transaction_date") > F.lit(mark)), users, cards)
+        assert sorted(map(str, facts.select(taken).collect())) == sorted(map(str, plain.select(taken).collect()))
+        assert facts._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_marks(spark):
     def jan(d):
         return dt.datetime(2020, 1, d, tzinfo=dt.timezone.utc)
